@@ -3,7 +3,8 @@
 * Grid snapping: a point belongs to the cell whose centre is the nearest
   multiple of the resolution, ``rint(coordinate / r)`` (ties to even).
 * Geodesic distance: Vincenty's inverse formula (1975) with a fixed number of
-  iterations, each a separate projection so the expression tree stays linear.
+  iterations, written as one ``aggregate`` expression so its size does not
+  grow with the iteration count.
   Pairs that do not converge (nearly antipodal) fall back to a spherical
   great-circle distance, accurate to about 0.5 %.
 * Cell area: area of the box ``centre ± half a cell`` whose edges are
@@ -30,7 +31,7 @@ MEAN_RADIUS = 6371008.8
 MIN_RADIUS = WGS84_A * (1 - WGS84_E2)
 
 COORD_TYPE = T.DecimalType(15, 10)
-VINCENTY_ITERATIONS = 12
+VINCENTY_ITERATIONS = 20
 
 
 def cell_index(coordinate: Column, resolution: float) -> Column:
@@ -54,66 +55,63 @@ def _q(phi: float) -> float:
 
 def with_geodesic_distance(df: DataFrame, lat: float, lon: float, out: str = "distance_m",
                            lat_col: str = "latitude", lon_col: str = "longitude") -> DataFrame:
-    """Add the WGS84 geodesic distance in metres from (lat, lon) to each row's point."""
+    """Add the WGS84 geodesic distance in metres from (lat, lon) to each row's point.
+
+    The Vincenty iteration is one ``aggregate`` expression over a fixed
+    sequence: the accumulator carries lambda and the terms derived from it,
+    and the finishing lambda turns the last state into a distance.  The
+    expression's size does not grow with the number of iterations.
+    """
     f = WGS84_F
     u1 = math.atan((1 - f) * math.tan(math.radians(lat)))
     sin_u1, cos_u1 = math.sin(u1), math.cos(u1)
-    p = "_vg_"
-    df = df.withColumn(p + "u2", F.atan(F.lit(1 - f) * F.tan(F.radians(F.col(lat_col).cast("double")))))
-    df = df.withColumn(p + "L0", F.radians(F.col(lon_col).cast("double")) - F.lit(math.radians(lon)))
-    df = df.withColumn(p + "L", F.atan2(F.sin(F.col(p + "L0")), F.cos(F.col(p + "L0"))))
-    df = df.withColumn(p + "su2", F.sin(F.col(p + "u2"))).withColumn(p + "cu2", F.cos(F.col(p + "u2")))
-    df = df.withColumn(p + "lam", F.col(p + "L"))
-    su2, cu2, L = F.col(p + "su2"), F.col(p + "cu2"), F.col(p + "L")
-
-    def terms(lam: Column):
+    u2 = F.atan(F.lit(1 - f) * F.tan(F.radians(F.col(lat_col).cast("double"))))
+    l0 = F.radians(F.col(lon_col).cast("double")) - F.lit(math.radians(lon))
+    df = df.withColumn("_vg_su2", F.sin(u2)).withColumn("_vg_cu2", F.cos(u2)) \
+        .withColumn("_vg_L", F.atan2(F.sin(l0), F.cos(l0)))
+    su2, cu2, L = F.col("_vg_su2"), F.col("_vg_cu2"), F.col("_vg_L")
+
+    def terms(lam: Column) -> Column:
         sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-        sin_sigma = F.sqrt((cu2 * sin_lam) ** 2 + (F.lit(cos_u1) * su2 - F.lit(sin_u1) * cu2 * cos_lam) ** 2)
-        cos_sigma = F.lit(sin_u1) * su2 + F.lit(cos_u1) * cu2 * cos_lam
-        return sin_lam, sin_sigma, cos_sigma
-
-    def step(frame: DataFrame) -> DataFrame:
-        lam = F.col(p + "lam")
-        sin_lam, sin_sigma, cos_sigma = terms(lam)
-        frame = frame.withColumn(p + "ss", sin_sigma).withColumn(p + "cs", cos_sigma)
-        ss, cs = F.col(p + "ss"), F.col(p + "cs")
-        frame = frame.withColumn(p + "sig", F.atan2(ss, cs))
-        frame = frame.withColumn(p + "sa", F.when(ss == 0, F.lit(0.0)).otherwise(F.lit(cos_u1) * cu2 * sin_lam / ss))
-        frame = frame.withColumn(p + "c2a", F.lit(1.0) - F.col(p + "sa") ** 2)
-        c2a = F.col(p + "c2a")
-        frame = frame.withColumn(p + "c2m", F.when(c2a == 0, F.lit(0.0))
-                                 .otherwise(cs - F.lit(2 * sin_u1) * su2 / c2a))
-        c2m = F.col(p + "c2m")
-        frame = frame.withColumn(p + "C", F.lit(f / 16) * c2a * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * c2a)))
-        C = F.col(p + "C")
-        new_lam = L + (F.lit(1.0) - C) * F.lit(f) * F.col(p + "sa") * (
-            F.col(p + "sig") + C * ss * (c2m + C * cs * (F.lit(-1.0) + F.lit(2.0) * c2m * c2m)))
-        return frame.withColumn(p + "prev", lam).withColumn(p + "lam", new_lam)
-
-    for _ in range(VINCENTY_ITERATIONS):
-        df = step(df)
-    # Final sigma terms from the converged lambda.
-    df = step(df)
-    ss, cs, c2a, c2m = F.col(p + "ss"), F.col(p + "cs"), F.col(p + "c2a"), F.col(p + "c2m")
-    u_sq = c2a * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-    A = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - F.lit(175.0) * u_sq)))
-    B = u_sq / 1024 * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - F.lit(47.0) * u_sq)))
-    df = df.withColumn(p + "A", A).withColumn(p + "B", B)
-    A, B = F.col(p + "A"), F.col(p + "B")
-    d_sigma = B * ss * (c2m + B / 4 * (cs * (F.lit(-1.0) + F.lit(2.0) * c2m * c2m)
-                                       - B / 6 * c2m * (F.lit(-3.0) + F.lit(4.0) * ss * ss)
-                                       * (F.lit(-3.0) + F.lit(4.0) * c2m * c2m)))
-    vincenty = F.lit(WGS84_B) * A * (F.col(p + "sig") - d_sigma)
-    converged = F.abs(F.col(p + "lam") - F.col(p + "prev")) < F.lit(1e-12)
-    # Spherical fallback (haversine on the mean radius) for non-converging pairs.
+        ss = F.sqrt((cu2 * sin_lam) ** 2 + (F.lit(cos_u1) * su2 - F.lit(sin_u1) * cu2 * cos_lam) ** 2)
+        cs = F.lit(sin_u1) * su2 + F.lit(cos_u1) * cu2 * cos_lam
+        sa = F.when(ss == 0, F.lit(0.0)).otherwise(F.lit(cos_u1) * cu2 * sin_lam / ss)
+        return F.struct(lam.alias("lam"), ss.alias("ss"), cs.alias("cs"), F.atan2(ss, cs).alias("sig"),
+                        sa.alias("sa"))
+
+    def merge(acc: Column, _: Column) -> Column:
+        t = terms(acc["lam"])
+        c2a = F.lit(1.0) - t["sa"] * t["sa"]
+        c2m = F.when(c2a == 0, F.lit(0.0)).otherwise(t["cs"] - F.lit(2 * sin_u1) * su2 / c2a)
+        C = F.lit(f / 16) * c2a * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * c2a))
+        new_lam = L + (F.lit(1.0) - C) * F.lit(f) * t["sa"] * (
+            t["sig"] + C * t["ss"] * (c2m + C * t["cs"] * (F.lit(-1.0) + F.lit(2.0) * c2m * c2m)))
+        return F.struct(new_lam.alias("lam"), acc["lam"].alias("prev"), t["ss"].alias("ss"), t["cs"].alias("cs"),
+                        t["sig"].alias("sig"), c2a.alias("c2a"), c2m.alias("c2m"))
+
+    def finish(acc: Column) -> Column:
+        ss, cs, c2a, c2m = acc["ss"], acc["cs"], acc["c2a"], acc["c2m"]
+        u_sq = c2a * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
+        A = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - F.lit(175.0) * u_sq)))
+        B = u_sq / 1024 * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - F.lit(47.0) * u_sq)))
+        d_sigma = B * ss * (c2m + B / 4 * (cs * (F.lit(-1.0) + F.lit(2.0) * c2m * c2m)
+                                           - B / 6 * c2m * (F.lit(-3.0) + F.lit(4.0) * ss * ss)
+                                           * (F.lit(-3.0) + F.lit(4.0) * c2m * c2m)))
+        vincenty = F.lit(WGS84_B) * A * (acc["sig"] - d_sigma)
+        converged = F.abs(acc["lam"] - acc["prev"]) < F.lit(1e-12)
+        return F.when(ss == 0, F.lit(0.0)).when(converged, vincenty).otherwise(F.lit(None).cast("double"))
+
+    init = F.struct(L.alias("lam"), F.lit(1e9).alias("prev"), F.lit(0.0).alias("ss"), F.lit(0.0).alias("cs"),
+                    F.lit(0.0).alias("sig"), F.lit(0.0).alias("c2a"), F.lit(0.0).alias("c2m"))
+    iterated = F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), init, merge, finish)
+    # Spherical fallback (haversine on the mean radius) for pairs that did not converge.
     lat1, lon1 = math.radians(lat), math.radians(lon)
     lat2 = F.radians(F.col(lat_col).cast("double"))
     lon2 = F.radians(F.col(lon_col).cast("double"))
     h = F.sin((lat2 - F.lit(lat1)) / 2) ** 2 + F.lit(math.cos(lat1)) * F.cos(lat2) * F.sin((lon2 - F.lit(lon1)) / 2) ** 2
     sphere = F.lit(2 * MEAN_RADIUS) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
-    dist = F.when(ss == 0, F.lit(0.0)).when(converged, vincenty).otherwise(sphere)
-    df = df.withColumn(out, dist)
-    return df.drop(*[c for c in df.columns if c.startswith(p)])
+    df = df.withColumn(out, F.coalesce(iterated, sphere))
+    return df.drop("_vg_su2", "_vg_cu2", "_vg_L")
 
 
 def radius_prefilter(lat: float, lon: float, radius_m: float,

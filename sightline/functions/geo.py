@@ -155,13 +155,16 @@ def _authalic_latitude(phi_deg: Column) -> Column:
     return F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), q / F.lit(_QP))))
 
 
-def box_area_km2(center_lat: Column, center_lon: Column, size_deg: float) -> Column:
-    """Area in km² of the box centre ± size/2 (clamped to ±90, ±180), edges along geodesics."""
-    half = float(size_deg) / 2
-    south = F.greatest(center_lat - F.lit(half), F.lit(-90.0))
-    north = F.least(center_lat + F.lit(half), F.lit(90.0))
-    west = F.greatest(center_lon - F.lit(half), F.lit(-180.0))
-    east = F.least(center_lon + F.lit(half), F.lit(180.0))
+def box_area_km2(center_lat: Column, center_lon: Column, size_deg: float | None) -> Column:
+    """Area in km² of the box centre ± size/2 (clamped to ±90, ±180), edges along geodesics.
+
+    ``size_deg`` is a number, or None to read the size from a ``scale_deg`` column.
+    """
+    half = F.lit(float(size_deg) / 2) if size_deg is not None else F.col("scale_deg") / 2
+    south = F.greatest(center_lat - half, F.lit(-90.0))
+    north = F.least(center_lat + half, F.lit(90.0))
+    west = F.greatest(center_lon - half, F.lit(-180.0))
+    east = F.least(center_lon + half, F.lit(180.0))
     half_width = F.radians(east - west) / 2
     t = F.tan(half_width)
 
@@ -170,3 +173,24 @@ def box_area_km2(center_lat: Column, center_lon: Column, size_deg: float) -> Col
 
     area_m2 = F.lit(AUTHALIC_RADIUS ** 2) * (edge(_authalic_latitude(north)) - edge(_authalic_latitude(south)))
     return area_m2 / F.lit(1e6)
+
+
+def box_area_sql(center_lat: str, center_lon: str, size: str) -> str:
+    """The same box area as a SQL expression (for oracle tests)."""
+    def q(phi: str) -> str:
+        s = f"sin(radians({phi}))"
+        return (f"({1 - WGS84_E2!r} * ({s} / (1.0 - {WGS84_E2!r} * {s} * {s}) - {1 / (2 * _E)!r} * "
+                f"ln((1.0 - {_E!r} * {s}) / (1.0 + {_E!r} * {s}))))")
+
+    half = f"(({size}) / 2.0)"
+    south = f"greatest(({center_lat}) - {half}, -90.0)"
+    north = f"least(({center_lat}) + {half}, 90.0)"
+    west = f"greatest(({center_lon}) - {half}, -180.0)"
+    east = f"least(({center_lon}) + {half}, 180.0)"
+    t = f"tan(radians({east} - {west}) / 2.0)"
+
+    def edge(phi: str) -> str:
+        beta = f"asin(greatest(-1.0, least(1.0, {q(phi)} / {_QP!r})))"
+        return f"(2.0 * atan({t} * sin({beta})))"
+
+    return f"({AUTHALIC_RADIUS ** 2!r} * ({edge(north)} - {edge(south)}) / 1e6)"

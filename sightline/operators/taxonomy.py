@@ -33,6 +33,12 @@ def taxon_parents(taxa: DataFrame) -> DataFrame:
         F.when(F.col("ancestor_ids").isNotNull(), F.col("depth")).cast("int").alias("depth"))
 
 
+TAXON_PARENTS_SQL = """WITH p AS (SELECT taxon_id, CASE WHEN ancestry IS NULL OR ancestry = '' THEN []::BIGINT[]
+    ELSE list_transform(string_split(ancestry, '/'), lambda x: TRY_CAST(x AS BIGINT)) END AS ids FROM taxa),
+q AS (SELECT taxon_id, CASE WHEN list_contains(list_transform(ids, lambda x: x IS NULL), true) THEN NULL ELSE ids END AS ids FROM p)
+SELECT taxon_id, ids[-1] AS parent_id, ids AS ancestor_ids, CAST(len(ids) AS INTEGER) AS depth FROM q"""
+
+
 def taxon_parents_job(spark: SparkSession, path: str) -> DataFrame:
     return taxon_parents(tb.taxa(spark, path))
 

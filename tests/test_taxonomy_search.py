@@ -163,3 +163,8 @@ def test_histogram_edges(spark):
     df = spark.createDataFrame([(-1.0,), (0.1,), (0.9,), (7.0,), (None,)], "anomaly_score double")
     got = dict(rows_of(anomalies.anomaly_histogram(df)))
     assert got == {"0.0-0.1": 1, "0.1-0.2": 1, "0.9-1.0": 2}
+
+
+def test_taxon_parents_matches_sql(spark, sf001, duck, odd, duck_odd):
+    assert_matches_sql(taxonomy.taxon_parents_job(spark, sf001), duck, taxonomy.TAXON_PARENTS_SQL)
+    assert_matches_sql(taxonomy.taxon_parents_job(spark, odd), duck_odd, taxonomy.TAXON_PARENTS_SQL)

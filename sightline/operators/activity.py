@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sightline.functions.frames import side_by_side
 from sightline.operators.scope import Scope, apply_scope
 from sightline.operators.species import species_taxa
 from sightline.sources import tables as tb
@@ -35,7 +36,7 @@ def scope_summary(sightings: DataFrame, taxa: DataFrame, scope: Scope | None = N
     species = (scoped.select("taxon_id").where(F.col("taxon_id").isNotNull()).distinct()
                .join(species_taxa(taxa).select("taxon_id"), "taxon_id")
                .agg(F.count(F.lit(1)).alias("species")))
-    return totals.crossJoin(species).select("sightings", "species", "observers")
+    return side_by_side(totals, species).select("sightings", "species", "observers")
 
 
 SCOPE_SUMMARY_SQL = """SELECT count(*) AS sightings,

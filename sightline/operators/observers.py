@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.frames import side_by_side
 from sightline.functions.numeric import exact_median, ratio_half_up
 from sightline.operators.counts import observer_counts
 from sightline.operators.photos import DEDUP_PHOTOS_CTE, photo_counts
@@ -33,7 +34,7 @@ def observer_summary(sightings: DataFrame, observers: DataFrame) -> DataFrame:
     totals = oc.agg(F.count(F.lit(1)).alias("active_observers"),
                     F.sum("sighting_count").cast("bigint").alias("total_sightings"))
     med = exact_median(oc, "sighting_count")
-    return totals.crossJoin(med).select(
+    return side_by_side(totals, med).select(
         "active_observers", "total_sightings",
         ratio_half_up(F.col("total_sightings"), F.col("active_observers"), 1, 20).alias("mean"),
         F.rint(F.col("median")).cast("bigint").alias("median"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.frames import side_by_side
 from sightline.functions.numeric import pct_half_up
 from sightline.sources import tables as tb
 
@@ -93,7 +94,7 @@ def photo_coverage(sightings: DataFrame, photos: DataFrame) -> DataFrame:
     """100 * distinct photographed sighting_uuid / sighting rows, 1 decimal; orphans count."""
     photographed = photos.agg(F.count_distinct("sighting_uuid").alias("n"))
     rows = sightings.agg(F.count(F.lit(1)).alias("d"))
-    return photographed.crossJoin(rows).select(pct_half_up(F.col("n"), F.col("d"), 1, 10).alias("value"))
+    return side_by_side(photographed, rows).select(pct_half_up(F.col("n"), F.col("d"), 1, 10).alias("value"))
 
 
 PHOTO_COVERAGE_SQL = """SELECT CASE WHEN d > 0 THEN CAST(((2000 * n + d) // (2 * d)) / 10.0 AS DECIMAL(10,1)) END AS value

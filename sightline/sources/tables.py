@@ -18,7 +18,16 @@ def table_path(path: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One table of the snapshot at ``path``, typed by its declared schema."""
-    df = spark.read.parquet(table_path(path, name))
+    return typed(spark.read.parquet(table_path(path, name)), name)
+
+
+def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table stored at an exact location (as recorded in a version's commit row)."""
+    return typed(spark.read.parquet(location), name)
+
+
+def typed(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a table, in order and type (extra derived columns dropped)."""
     schema = schemas.TABLES.get(name)
     if schema is None:
         return df

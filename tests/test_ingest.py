@@ -207,6 +207,7 @@ def test_run_log_and_versions(spark):
     assert len(got) == 1 and got[0][3] == "completed" and got[0][4] == 5
     assert versions.current_version(spark, folder) is None
     first = versions.publish(spark, folder, {"t": spark.range(3)})
+    assert versions.read_current(spark, folder, "t").count() == 3
     assert versions.current_version(spark, folder) == first
     # A version written but never committed stays invisible.
     versions.write_version({"t": spark.range(10)}, versions.version_path(folder, versions.new_token()))

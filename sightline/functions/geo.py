@@ -71,35 +71,62 @@ def with_geodesic_distance(df: DataFrame, lat: float, lon: float, out: str = "di
         .withColumn("_vg_L", F.atan2(F.sin(l0), F.cos(l0)))
     su2, cu2, L = F.col("_vg_su2"), F.col("_vg_cu2"), F.col("_vg_L")
 
-    def terms(lam: Column) -> Column:
-        sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-        ss = F.sqrt((cu2 * sin_lam) ** 2 + (F.lit(cos_u1) * su2 - F.lit(sin_u1) * cu2 * cos_lam) ** 2)
-        cs = F.lit(sin_u1) * su2 + F.lit(cos_u1) * cu2 * cos_lam
-        sa = F.when(ss == 0, F.lit(0.0)).otherwise(F.lit(cos_u1) * cu2 * sin_lam / ss)
-        return F.struct(lam.alias("lam"), ss.alias("ss"), cs.alias("cs"), F.atan2(ss, cs).alias("sig"),
-                        sa.alias("sa"))
+    def let(value: Column, body) -> Column:
+        """Evaluate ``value`` once and pass it to ``body`` (a one-element transform)."""
+        return F.element_at(F.transform(F.array(value), body), 1)
 
     def merge(acc: Column, _: Column) -> Column:
-        t = terms(acc["lam"])
-        c2a = F.lit(1.0) - t["sa"] * t["sa"]
-        c2m = F.when(c2a == 0, F.lit(0.0)).otherwise(t["cs"] - F.lit(2 * sin_u1) * su2 / c2a)
-        C = F.lit(f / 16) * c2a * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * c2a))
-        new_lam = L + (F.lit(1.0) - C) * F.lit(f) * t["sa"] * (
-            t["sig"] + C * t["ss"] * (c2m + C * t["cs"] * (F.lit(-1.0) + F.lit(2.0) * c2m * c2m)))
-        return F.struct(new_lam.alias("lam"), acc["lam"].alias("prev"), t["ss"].alias("ss"), t["cs"].alias("cs"),
-                        t["sig"].alias("sig"), c2a.alias("c2a"), c2m.alias("c2m"))
+        def with_sincos(x: Column) -> Column:
+            ss = F.sqrt((cu2 * x["s"]) ** 2 + (F.lit(cos_u1) * su2 - F.lit(sin_u1) * cu2 * x["c"]) ** 2)
+            cs = F.lit(sin_u1) * su2 + F.lit(cos_u1) * cu2 * x["c"]
+            return let(F.struct(ss.alias("ss"), cs.alias("cs"), x["s"].alias("sl")), with_sigma)
+
+        def with_sigma(y: Column) -> Column:
+            sa = F.when(y["ss"] == 0, F.lit(0.0)).otherwise(F.lit(cos_u1) * cu2 * y["sl"] / y["ss"])
+            return let(F.struct(y["ss"].alias("ss"), y["cs"].alias("cs"), F.atan2(y["ss"], y["cs"]).alias("sig"),
+                                sa.alias("sa")), with_alpha)
+
+        def with_alpha(z: Column) -> Column:
+            return let(F.struct(z["ss"].alias("ss"), z["cs"].alias("cs"), z["sig"].alias("sig"), z["sa"].alias("sa"),
+                                (F.lit(1.0) - z["sa"] * z["sa"]).alias("c2a")), with_c2m)
+
+        def with_c2m(w: Column) -> Column:
+            c2m = F.when(w["c2a"] == 0, F.lit(0.0)).otherwise(w["cs"] - F.lit(2 * sin_u1) * su2 / w["c2a"])
+            C = F.lit(f / 16) * w["c2a"] * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * w["c2a"]))
+            return let(F.struct(w["ss"].alias("ss"), w["cs"].alias("cs"), w["sig"].alias("sig"), w["sa"].alias("sa"),
+                                w["c2a"].alias("c2a"), c2m.alias("c2m"), C.alias("C")), step)
+
+        def step(v: Column) -> Column:
+            new_lam = L + (F.lit(1.0) - v["C"]) * F.lit(f) * v["sa"] * (
+                v["sig"] + v["C"] * v["ss"] * (v["c2m"] + v["C"] * v["cs"] * (F.lit(-1.0) + F.lit(2.0) * v["c2m"] * v["c2m"])))
+            return F.struct(new_lam.alias("lam"), acc["lam"].alias("prev"), v["ss"].alias("ss"), v["cs"].alias("cs"),
+                            v["sig"].alias("sig"), v["c2a"].alias("c2a"), v["c2m"].alias("c2m"))
+
+        return let(F.struct(F.sin(acc["lam"]).alias("s"), F.cos(acc["lam"]).alias("c")), with_sincos)
 
     def finish(acc: Column) -> Column:
-        ss, cs, c2a, c2m = acc["ss"], acc["cs"], acc["c2a"], acc["c2m"]
-        u_sq = c2a * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-        A = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - F.lit(175.0) * u_sq)))
-        B = u_sq / 1024 * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - F.lit(47.0) * u_sq)))
-        d_sigma = B * ss * (c2m + B / 4 * (cs * (F.lit(-1.0) + F.lit(2.0) * c2m * c2m)
-                                           - B / 6 * c2m * (F.lit(-3.0) + F.lit(4.0) * ss * ss)
-                                           * (F.lit(-3.0) + F.lit(4.0) * c2m * c2m)))
-        vincenty = F.lit(WGS84_B) * A * (acc["sig"] - d_sigma)
-        converged = F.abs(acc["lam"] - acc["prev"]) < F.lit(1e-12)
-        return F.when(ss == 0, F.lit(0.0)).when(converged, vincenty).otherwise(F.lit(None).cast("double"))
+        def body(a: Column) -> Column:
+            u_sq = a["c2a"] * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
+            return let(F.struct(a["ss"].alias("ss"), a["cs"].alias("cs"), a["c2m"].alias("c2m"), a["sig"].alias("sig"),
+                                a["lam"].alias("lam"), a["prev"].alias("prev"), u_sq.alias("u")), body2)
+
+        def body2(a: Column) -> Column:
+            u = a["u"]
+            A = F.lit(1.0) + u / 16384 * (F.lit(4096.0) + u * (F.lit(-768.0) + u * (F.lit(320.0) - F.lit(175.0) * u)))
+            B = u / 1024 * (F.lit(256.0) + u * (F.lit(-128.0) + u * (F.lit(74.0) - F.lit(47.0) * u)))
+            return let(F.struct(a["ss"].alias("ss"), a["cs"].alias("cs"), a["c2m"].alias("c2m"), a["sig"].alias("sig"),
+                                a["lam"].alias("lam"), a["prev"].alias("prev"), A.alias("A"), B.alias("B")), body3)
+
+        def body3(a: Column) -> Column:
+            ss, cs, c2m, A, B = a["ss"], a["cs"], a["c2m"], a["A"], a["B"]
+            d_sigma = B * ss * (c2m + B / 4 * (cs * (F.lit(-1.0) + F.lit(2.0) * c2m * c2m)
+                                               - B / 6 * c2m * (F.lit(-3.0) + F.lit(4.0) * ss * ss)
+                                               * (F.lit(-3.0) + F.lit(4.0) * c2m * c2m)))
+            vincenty = F.lit(WGS84_B) * A * (a["sig"] - d_sigma)
+            converged = F.abs(a["lam"] - a["prev"]) < F.lit(1e-12)
+            return F.when(ss == 0, F.lit(0.0)).when(converged, vincenty).otherwise(F.lit(None).cast("double"))
+
+        return let(acc, body)
 
     init = F.struct(L.alias("lam"), F.lit(1e9).alias("prev"), F.lit(0.0).alias("ss"), F.lit(0.0).alias("cs"),
                     F.lit(0.0).alias("sig"), F.lit(0.0).alias("c2a"), F.lit(0.0).alias("c2m"))
@@ -110,8 +137,10 @@ def with_geodesic_distance(df: DataFrame, lat: float, lon: float, out: str = "di
     lon2 = F.radians(F.col(lon_col).cast("double"))
     h = F.sin((lat2 - F.lit(lat1)) / 2) ** 2 + F.lit(math.cos(lat1)) * F.cos(lat2) * F.sin((lon2 - F.lit(lon1)) / 2) ** 2
     sphere = F.lit(2 * MEAN_RADIUS) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
-    df = df.withColumn(out, F.coalesce(iterated, sphere))
-    return df.drop("_vg_su2", "_vg_cu2", "_vg_L")
+    # explode of a one-element array materialises the distance once: a later
+    # filter on it cannot be pushed below and re-evaluate the expression.
+    keep = [c for c in df.columns if c not in ("_vg_su2", "_vg_cu2", "_vg_L")]
+    return df.select(*keep, F.explode(F.array(F.coalesce(iterated, sphere))).alias(out))
 
 
 def radius_prefilter(lat: float, lon: float, radius_m: float,

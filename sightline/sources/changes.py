@@ -86,3 +86,31 @@ SELECT new_count, previous_count, previous_count * (100 - {pct}) // 100 AS min_a
 
 def row_drop_guard_job(spark: SparkSession, path: str, pct: int = 50) -> DataFrame:
     return row_drop_guard(tb.snapshot_lines(spark, path), tb.import_log(spark, path), pct)
+
+
+def snapshot_file_history(files: DataFrame) -> DataFrame:
+    """Per upstream file: listings, fingerprint changes, the last run that saw a change,
+    the latest fingerprint and modification time.  A listing counts as a change
+    unless its ETag is known and equal to the previous listing's (the first listing
+    of a file is a change)."""
+    listing = files.select("import_id", "file_name", "etag", "last_modified").distinct()
+    w = Window.partitionBy("file_name").orderBy("import_id")
+    flagged = listing.withColumn("prev", F.lag("etag").over(w)).withColumn(
+        "changed", ~F.coalesce(F.col("etag").isNotNull() & F.col("prev").isNotNull() & (F.col("etag") == F.col("prev")),
+                               F.lit(False)))
+    return flagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if("changed").alias("changes"),
+        F.max(F.when(F.col("changed"), F.col("import_id"))).alias("last_changed_run"),
+        F.max_by("etag", "import_id").alias("latest_etag"), F.max("last_modified").alias("latest_modified"))
+
+
+SNAPSHOT_FILE_HISTORY_SQL = """WITH l AS (SELECT DISTINCT import_id, file_name, etag, last_modified FROM snapshot_files),
+f AS (SELECT *, NOT coalesce(etag IS NOT NULL AND lag(etag) OVER (PARTITION BY file_name ORDER BY import_id) IS NOT NULL
+        AND etag = lag(etag) OVER (PARTITION BY file_name ORDER BY import_id), false) AS changed FROM l)
+SELECT file_name, count(*) AS listings, count(*) FILTER (WHERE changed) AS changes,
+  max(CASE WHEN changed THEN import_id END) AS last_changed_run, max_by(etag, import_id) AS latest_etag,
+  max(last_modified) AS latest_modified FROM f GROUP BY file_name"""
+
+
+def snapshot_file_history_job(spark: SparkSession, path: str) -> DataFrame:
+    return snapshot_file_history(tb.snapshot_files(spark, path))

@@ -215,3 +215,22 @@ def test_run_log_and_versions(spark):
     second = versions.publish(spark, folder, {"t": spark.range(4)})
     assert versions.current_version(spark, folder) == second
     assert spark.read.parquet(second + "/t.parquet").count() == 4
+
+
+def test_quarantine_report_counts(spark, sf001, odd):
+    for path in (sf001, odd):
+        lines = tb.snapshot_lines(spark, path)
+        report = snapshot.quarantine_report(lines)
+        per_table = {r[0]: r[1] for r in report.groupBy("table_name").count().collect()}
+        summary = {r[0]: r[3] for r in rows_of(snapshot.load_summary(lines))}
+        rejected_segment_lines = snapshot.data_lines(lines).join(
+            snapshot.segment_headers(lines).where("not header_ok").select("file_name"), "file_name", "left_semi") \
+            .groupBy("table_name").count().collect()
+        extra = {r[0]: r[1] for r in rejected_segment_lines}
+        for t in schemas.CORE_TABLES:
+            assert per_table.get(t, 0) == summary[t] + extra.get(t, 0)
+
+
+def test_snapshot_file_history(spark, sf001, duck, odd, duck_odd):
+    assert_matches_sql(changes.snapshot_file_history_job(spark, sf001), duck, changes.SNAPSHOT_FILE_HISTORY_SQL)
+    assert_matches_sql(changes.snapshot_file_history_job(spark, odd), duck_odd, changes.SNAPSHOT_FILE_HISTORY_SQL)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.geo import box_area_km2, box_area_sql, cell_index
-from sightline.functions.frames import side_by_side, with_optional_row
+from sightline.functions.frames import side_by_side
 from sightline.functions.numeric import exact_median
 from sightline.sources import tables as tb
 
@@ -73,7 +73,7 @@ def grid_summary(sightings: DataFrame, resolution: float = 1.0) -> DataFrame:
         F.concat(F.round(F.col("cell_y") * F.lit(r), 2).cast("decimal(8,2)").cast("string"), F.lit(", "),
                  F.round(F.col("cell_x") * F.lit(r), 2).cast("decimal(8,2)").cast("string")).alias("busiest"))
     med = exact_median(grid, "sighting_count").select(F.rint("median").cast("bigint").alias("median"))
-    return with_optional_row(side_by_side(totals, med), top).select("cells", "max_count", "busiest", "median")
+    return side_by_side(totals, med, top).select("cells", "max_count", "busiest", "median")
 
 
 GRID_SUMMARY_SQL = "WITH " + GRID_CTE + """,

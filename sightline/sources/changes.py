@@ -13,37 +13,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.functions.frames import side_by_side, with_optional_row
+from sightline.functions.frames import side_by_side
 from sightline.sources import snapshot
 from sightline.sources import tables as tb
 
 
 def detect_changes(files: DataFrame, runs: DataFrame, run_id: int | None = None) -> DataFrame:
     """Per file listed for ``run_id`` (default: the latest listing): current and previous
-    ETag, whether it changed, and whether the whole import may be skipped."""
+    ETag, whether it changed, and whether the whole import may be skipped.
+
+    The run id and the status of the last completed-or-failed run before it are
+    control values taken to the driver (two one-row aggregates); the per-file
+    comparison stays a Spark plan.
+    """
     listing = files.select("import_id", "file_name", "etag").distinct()
+    if run_id is None:
+        run_id = listing.agg(F.max("import_id").alias("m")).first()["m"]
+    if run_id is None:
+        return files.sparkSession.createDataFrame(
+            [], "file_name string, current_etag string, previous_etag string, changed boolean, skip boolean")
+    last_status = runs.where(F.col("status").isin("completed", "failed") & (F.col("id") < int(run_id))) \
+        .agg(F.max_by("status", "id").alias("s")).first()["s"]
     # Previous listing of the same file: a window per file name over its listings
     # (one row per run, so each partition is the length of the run history).
     w = Window.partitionBy("file_name").orderBy("import_id")
-    with_prev = listing.withColumn("previous_etag", F.lag("etag").over(w))
-    if run_id is None:
-        target = listing.agg(F.max("import_id").alias("run_id"))
-    else:
-        target = files.sparkSession.createDataFrame([(int(run_id),)], "run_id bigint")
-    current = with_prev.join(target, with_prev.import_id == target.run_id).select(
-        "run_id", "file_name", F.col("etag").alias("current_etag"), "previous_etag")
-    current = current.withColumn("changed", ~F.coalesce(
-        F.col("current_etag").isNotNull() & F.col("previous_etag").isNotNull()
-        & (F.col("current_etag") == F.col("previous_etag")), F.lit(False)))
-    # The last completed-or-failed run before run_id must have completed.
-    decided = runs.where(F.col("status").isin("completed", "failed")).select("id", "status")
-    before = decided.join(target, decided.id < target.run_id).agg(F.max_by("status", "id").alias("last_status"))
-    any_changed = current.agg(F.max(F.col("changed").cast("int")).alias("any_changed"))
-    skip = side_by_side(before, any_changed).select(
-        (F.coalesce(F.col("last_status") == "completed", F.lit(False))
-         & (F.coalesce(F.col("any_changed"), F.lit(0)) == 0)).alias("skip"))
-    return with_optional_row(current, skip).select(
-        "file_name", "current_etag", "previous_etag", "changed", "skip")
+    current = listing.where(F.col("import_id") <= int(run_id)).withColumn("previous_etag", F.lag("etag").over(w)) \
+        .where(F.col("import_id") == int(run_id))
+    changed = ~F.coalesce(F.col("etag").isNotNull() & F.col("previous_etag").isNotNull()
+                          & (F.col("etag") == F.col("previous_etag")), F.lit(False))
+    current = current.select("file_name", F.col("etag").alias("current_etag"), "previous_etag", changed.alias("changed"))
+    # The files of one listing are the upstream's handful of files, so this window is tiny.
+    any_changed = F.max(F.col("changed").cast("int")).over(Window.partitionBy(F.lit(1)))
+    skip = F.lit(last_status == "completed") & (any_changed == 0)
+    return current.select("file_name", "current_etag", "previous_etag", "changed", skip.alias("skip"))
 
 
 DETECT_CHANGES_SQL = """WITH l AS (SELECT DISTINCT import_id, file_name, etag FROM snapshot_files),

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline import schemas
+from sightline.functions.frames import side_by_side
 from sightline.operators.photos import dedup_photos
 from sightline.sources import fs, snapshot
 
@@ -120,8 +121,8 @@ def stream_summary(spark: SparkSession, state: str) -> DataFrame:
     tables = current_tables(spark, state)
     parts = []
     for t in schemas.CORE_TABLES:
-        loaded = tables[t].agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn("_one", F.lit(0)) \
-            .join(snapshot.duplicate_key_rows(tables[t], t).withColumn("_one", F.lit(0)), "_one") \
+        loaded = side_by_side(tables[t].agg(F.count(F.lit(1)).alias("rows_loaded")),
+                              snapshot.duplicate_key_rows(tables[t], t)) \
             .select(F.lit(t).alias("table_name"), "rows_loaded", F.col("d").alias("duplicate_key_rows"))
         parts.append(loaded)
     loaded = parts[0]

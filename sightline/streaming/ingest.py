@@ -43,29 +43,20 @@ def _paths(state: str) -> dict[str, str]:
 
 def segment_results(lines: DataFrame) -> dict[str, DataFrame]:
     """Per segment: metrics, typed rows (with file_name) and quarantined lines."""
-    headers = snapshot.segment_headers(lines)
-    accepted = snapshot.data_lines(lines).join(headers.where("header_ok").select("file_name"), "file_name", "left_semi")
+    classified = snapshot.classify(lines)
+    rejected = ~F.col("fields_ok") | (F.size("bad") > 0)
     out = {}
-    rejected_parts = []
     for t in schemas.CORE_TABLES:
-        checked = snapshot.checked_lines(t, accepted)
-        ok = F.col("fields_ok")
-        for f in schemas.TABLES[t].fields:
-            ok = ok & ~F.col("bad_" + f.name)
-        rows = checked.where(ok).select("file_name", *[
-            snapshot.typed_value(F.col("f")[i], f).cast(f.dataType).alias(f.name)
-            for i, f in enumerate(schemas.TABLES[t].fields)])
-        out[t] = rows
-        rejected_parts.append(checked.where(~ok).groupBy("file_name").agg(F.count(F.lit(1)).alias("rej")))
-    rejected = rejected_parts[0]
-    for p in rejected_parts[1:]:
-        rejected = rejected.unionByName(p)
-    read = accepted.groupBy("file_name").agg(F.count(F.lit(1)).alias("read"))
-    out["segments"] = headers.join(read, "file_name", "left").join(rejected, "file_name", "left").select(
+        ok = classified.where((F.col("table_name") == t) & F.col("header_ok") & ~rejected)
+        out[t] = ok.select("file_name", *[snapshot.typed_value(F.get(F.col("f"), i), f).cast(f.dataType).alias(f.name)
+                                          for i, f in enumerate(schemas.TABLES[t].fields)])
+    counts = classified.where("header_ok").groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("read"), F.count_if(rejected).alias("rej"))
+    out["segments"] = snapshot.segment_headers(lines).join(counts, "file_name", "left").select(
         "file_name", "table_name", "header_ok",
         F.when(F.col("header_ok"), F.coalesce("read", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("lines_read"),
         F.when(F.col("header_ok"), F.coalesce("rej", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("lines_rejected"))
-    out["quarantine"] = snapshot.quarantine(lines)
+    out["quarantine"] = snapshot.quarantine(lines, classified)
     return out
 
 

@@ -54,7 +54,7 @@ c AS (SELECT l.file_name, l.etag AS current_etag,
         (SELECT p.etag FROM l p WHERE p.file_name = l.file_name AND p.import_id < t.run_id ORDER BY p.import_id DESC LIMIT 1) AS previous_etag
       FROM l, t WHERE l.import_id = t.run_id),
 c2 AS (SELECT *, NOT coalesce(current_etag IS NOT NULL AND previous_etag IS NOT NULL AND current_etag = previous_etag, false) AS changed FROM c),
-s AS (SELECT coalesce((SELECT max_by(status, id) FROM import_log, t WHERE status IN ('completed', 'failed') AND id < t.run_id) = 'completed', false)
+s AS (SELECT coalesce((SELECT first(status ORDER BY id DESC) FROM import_log, t WHERE status IN ('completed', 'failed') AND id < t.run_id) = 'completed', false)
              AND NOT coalesce((SELECT bool_or(changed) FROM c2), false) AS skip)
 SELECT c2.file_name, c2.current_etag, c2.previous_etag, c2.changed, s.skip FROM c2, s"""
 
@@ -81,7 +81,7 @@ def row_drop_guard(lines: DataFrame, runs: DataFrame, pct: int = 50) -> DataFram
 
 ROW_DROP_GUARD_SQL = """WITH n AS (SELECT count(*) AS new_count FROM snapshot_lines
   WHERE file_name LIKE 'sightings-%' AND line_no > 1 AND regexp_replace(line, '\\r$', '') <> ''),
-p AS (SELECT max_by(sightings_count, id) AS previous_count FROM import_log WHERE status = 'completed')
+p AS (SELECT first(sightings_count ORDER BY id DESC) AS previous_count FROM import_log WHERE status = 'completed')
 SELECT new_count, previous_count, previous_count * (100 - {pct}) // 100 AS min_allowed,
   previous_count IS NULL OR new_count >= previous_count * (100 - {pct}) // 100 AS passed FROM n, p"""
 
@@ -110,7 +110,7 @@ SNAPSHOT_FILE_HISTORY_SQL = """WITH l AS (SELECT DISTINCT import_id, file_name,
 f AS (SELECT *, NOT coalesce(etag IS NOT NULL AND lag(etag) OVER (PARTITION BY file_name ORDER BY import_id) IS NOT NULL
         AND etag = lag(etag) OVER (PARTITION BY file_name ORDER BY import_id), false) AS changed FROM l)
 SELECT file_name, count(*) AS listings, count(*) FILTER (WHERE changed) AS changes,
-  max(CASE WHEN changed THEN import_id END) AS last_changed_run, max_by(etag, import_id) AS latest_etag,
+  max(CASE WHEN changed THEN import_id END) AS last_changed_run, first(etag ORDER BY import_id DESC) AS latest_etag,
   max(last_modified) AS latest_modified FROM f GROUP BY file_name"""
 
 

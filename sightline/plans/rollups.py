@@ -120,10 +120,11 @@ def build_rollups(sightings: DataFrame, photos: DataFrame, taxa: DataFrame, obse
     return state, publish_from_state(state, taxa, observers)
 
 
-def empty_rollups(spark: SparkSession) -> dict[str, DataFrame]:
+def empty_rollups(spark: SparkSession, with_state: bool = False) -> dict[str, DataFrame]:
     """Every rollup empty but typed (what readers see before the first build)."""
     empty = {t: spark.createDataFrame([], schemas.TABLES[t]) for t in schemas.CORE_TABLES}
-    return build_rollups(empty["sightings"], empty["photos"], empty["taxa"], empty["observers"])[1]
+    state, rollups = build_rollups(empty["sightings"], empty["photos"], empty["taxa"], empty["observers"])
+    return {**state, **rollups} if with_state else rollups
 
 
 def rollup_row_counts(spark: SparkSession, locations: dict[str, str], names=ROLLUPS) -> DataFrame:
@@ -148,8 +149,11 @@ def refresh_rollups(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def adopt_tables(spark: SparkSession, warehouse: str, path: str) -> None:
-    """Start a warehouse from stored tables in place (no copy): commit their locations."""
-    versions.adopt(spark, warehouse, {t: tb.table_path(path, t) for t in schemas.CORE_TABLES})
+    """Start a warehouse from stored tables in place (no copy).  The first version
+    carries every rollup empty but typed, until the first build replaces them."""
+    tables = {t: tb.table_path(path, t) for t in schemas.CORE_TABLES}
+    empty = {name: df for name, df in empty_rollups(spark).items()}
+    versions.publish(spark, warehouse, empty, keep=tables)
 
 
 def refresh_rollups_job(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:

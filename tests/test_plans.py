@@ -146,3 +146,12 @@ def test_nightly_import_completes_on_clean_lines(spark, sf001):
                                                             loaded["observers"])
     stats = spark.read.parquet(warehouse + "/_import_stats")
     assert stats.count() == 1
+
+
+def test_rollups_exist_before_first_build(spark, sf0001):
+    warehouse = scratch_path(spark, "wh")
+    rollups.adopt_tables(spark, warehouse, sf0001)
+    live = versions.current_locations(spark, warehouse)
+    for name in rollups.ROLLUPS:
+        assert spark.read.parquet(live[name]).count() == 0
+    assert spark.read.parquet(live["species_area"]).columns[0] == "scale_deg"

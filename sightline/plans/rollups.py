@@ -1,11 +1,14 @@
 """The ten precomputed summaries that dashboards read, built fully or incrementally.
 
-Every published rollup is derived from a small set of *additive state*
-tables -- counts keyed by month, grade, taxon, observer, license, or
-(cell, grade, taxon) at 1°, 0.5° and 0.1°.  Counts add and subtract, so:
-
-* a full refresh aggregates the tables once into state, then derives the ten
-  rollups from state plus the (small) taxonomy and observer tables;
+Every published rollup is derived from *additive state*: counts keyed by
+month, grade, taxon, observer, license, or (cell, grade, taxon) at 1°, 0.5°
+and 0.1°.  The seven sighting sets are one ``GROUPING SETS`` aggregate (one
+scan, one shuffle; ``gid`` tells the sets apart), stored as one table.
+Counts add and subtract, so:
+
+* a full refresh aggregates the tables once into state, writes it, then
+  derives the ten rollups from the written state plus the (small) taxonomy
+  and observer tables;
 * an incremental refresh aggregates only the *net change* between the live
   and the incoming tables (rows whose multiplicity differs), adds it to the
   saved state, drops zero counts and derives the rollups again.  Name, rank
@@ -32,16 +35,8 @@ from sightline.session import scratch_path
 
 ROLLUPS = ("monthly_counts", "quality_grade_counts", "taxon_counts", "observer_counts", "photo_license_counts",
            "rank_counts", "density_grid", "group_density_grid", "cell_species_sets", "species_area")
-STATE_KEYS = {
-    "state_month": ("month",),
-    "state_grade": ("quality_grade",),
-    "state_taxon": ("taxon_id",),
-    "state_observer": ("observer_id",),
-    "state_license": ("license",),
-    "state_cell1": ("cell_x", "cell_y"),
-    "state_cell05": ("cell_x", "cell_y", "quality_grade", "taxon_id"),
-    "state_cell01": ("cell_x", "cell_y", "quality_grade", "taxon_id"),
-}
+# State as stored: all sighting sets in one grouping-sets table, plus licenses.
+STORED_STATE = ("state_sightings", "state_license")
 GROUP_NAMES = tuple(label.lower() for label, _ in DEFAULT_GROUPS)
 
 
@@ -50,38 +45,84 @@ def _weighted(df: DataFrame, keys, weight: str | None) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum(w).cast("bigint").alias("n"))
 
 
-def state_from_sightings(sightings: DataFrame, weight: str | None = None) -> dict[str, DataFrame]:
-    """Additive counts of sighting rows (each row weighted by ``weight``, default 1)."""
-    located = sightings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    identified_located = located.where(F.col("taxon_id").isNotNull())
+# The sighting state tables as grouping sets of one aggregation: (name, key columns,
+# columns that must be non-NULL for a row to count).
+SIGHTING_SETS = (
+    ("state_month", ("month",), ("month",)),
+    ("state_grade", ("quality_grade",), ("quality_grade",)),
+    ("state_taxon", ("taxon_id",), ("taxon_id",)),
+    ("state_observer", ("observer_id",), ("observer_id",)),
+    ("state_cell1", ("c1x", "c1y"), ("c1x",)),
+    ("state_cell05", ("c05x", "c05y", "quality_grade", "taxon_id"), ("c05x", "taxon_id")),
+    ("state_cell01", ("c01x", "c01y", "quality_grade", "taxon_id"), ("c01x", "taxon_id")),
+)
+_SET_COLUMNS = ("month", "quality_grade", "taxon_id", "observer_id", "c1x", "c1y", "c05x", "c05y", "c01x", "c01y")
+_RENAME = {"c1x": "cell_x", "c1y": "cell_y", "c05x": "cell_x", "c05y": "cell_y", "c01x": "cell_x", "c01y": "cell_y"}
+
+
+def _grouping_id(keys) -> int:
+    """Spark's grouping_id for a set: one bit per grouping column, set when it is aggregated away."""
+    gid = 0
+    for col in _SET_COLUMNS:
+        gid = (gid << 1) | (0 if col in keys else 1)
+    return gid
+
+
+def combined_sighting_state(sightings: DataFrame, weight: str | None = None) -> DataFrame:
+    """All sighting state tables from one scan and one shuffle: a grouping-sets
+    aggregate whose rows carry ``gid`` (which set) and ``n`` (weighted count)."""
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+
+    def cell(coord: str, r: float):
+        return F.when(located, cell_index(F.col(coord), r))
+
+    base = sightings.select(
+        F.trunc("observed_on", "month").alias("month"), "quality_grade", "taxon_id", "observer_id",
+        cell("longitude", 1.0).alias("c1x"), cell("latitude", 1.0).alias("c1y"),
+        cell("longitude", 0.5).alias("c05x"), cell("latitude", 0.5).alias("c05y"),
+        cell("longitude", 0.1).alias("c01x"), cell("latitude", 0.1).alias("c01y"),
+        (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("_w"))
+    sets = [[F.col(c) for c in keys] for _, keys, _ in SIGHTING_SETS]
+    return base.groupingSets(sets, *[F.col(c) for c in _SET_COLUMNS]).agg(
+        F.grouping_id().alias("gid"), F.sum("_w").cast("bigint").alias("n"))
+
+
+def split_sighting_state(combined: DataFrame) -> dict[str, DataFrame]:
+    """The state tables of a combined grouping-sets aggregate."""
+    out = {}
+    for name, keys, required in SIGHTING_SETS:
+        cond = F.col("gid") == F.lit(_grouping_id(keys))
+        for c in required:
+            cond = cond & F.col(c).isNotNull()
+        out[name] = combined.where(cond).select(*[F.col(k).alias(_RENAME.get(k, k)) for k in keys], "n")
+    return out
 
-    def cells(df, r):
-        return df.withColumn("cell_x", cell_index(F.col("longitude"), r)).withColumn("cell_y", cell_index(F.col("latitude"), r))
 
-    return {
-        "state_month": _weighted(sightings.where(F.col("observed_on").isNotNull())
-                                 .withColumn("month", F.trunc("observed_on", "month")), ["month"], weight),
-        "state_grade": _weighted(sightings.where(F.col("quality_grade").isNotNull()), ["quality_grade"], weight),
-        "state_taxon": _weighted(sightings.where(F.col("taxon_id").isNotNull()), ["taxon_id"], weight),
-        "state_observer": _weighted(sightings.where(F.col("observer_id").isNotNull()), ["observer_id"], weight),
-        "state_cell1": _weighted(cells(located, 1.0), ["cell_x", "cell_y"], weight),
-        "state_cell05": _weighted(cells(identified_located, 0.5), list(STATE_KEYS["state_cell05"]), weight),
-        "state_cell01": _weighted(cells(identified_located, 0.1), list(STATE_KEYS["state_cell01"]), weight),
-    }
+def state_from_photos(photos_dedup: DataFrame, weight: str | None = None) -> DataFrame:
+    """Photos per license (each row weighted by ``weight``, default 1)."""
+    return _weighted(photos_dedup.where(F.col("license").isNotNull()), ["license"], weight)
 
 
-def state_from_photos(photos_dedup: DataFrame, weight: str | None = None) -> dict[str, DataFrame]:
-    return {"state_license": _weighted(photos_dedup.where(F.col("license").isNotNull()), ["license"], weight)}
+def build_state(sightings: DataFrame, photos: DataFrame) -> dict[str, DataFrame]:
+    """The stored state of full tables: one grouping-sets aggregate of sightings, one of photos."""
+    return {"state_sightings": combined_sighting_state(sightings),
+            "state_license": state_from_photos(dedup_photos(photos))}
 
 
-def build_state(sightings: DataFrame, photos: DataFrame) -> dict[str, DataFrame]:
-    state = state_from_sightings(sightings)
-    state.update(state_from_photos(dedup_photos(photos)))
-    return state
+def split_state(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The individual state tables of stored state (filters of the combined table)."""
+    out = split_sighting_state(stored["state_sightings"])
+    out["state_license"] = stored["state_license"].select("license", "n")
+    return out
 
 
-def publish_from_state(state: dict[str, DataFrame], taxa: DataFrame, observers: DataFrame) -> dict[str, DataFrame]:
-    """The ten rollups, each with exactly the columns of its report."""
+def read_state(spark: SparkSession, locations: dict[str, str]) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(locations[name]) for name in STORED_STATE}
+
+
+def publish_from_state(stored: dict[str, DataFrame], taxa: DataFrame, observers: DataFrame) -> dict[str, DataFrame]:
+    """The ten rollups, each with exactly the columns of its report (from stored state)."""
+    state = split_state(stored)
     t = taxa.select("taxon_id", "name", "rank")
     herps = herp_flags(taxa)
     taxon_counts = state["state_taxon"].join(t, "taxon_id").select(
@@ -137,15 +178,27 @@ def rollup_row_counts(spark: SparkSession, locations: dict[str, str], names=ROLL
     return out
 
 
+def write_state_and_rollups(spark: SparkSession, folder: str, state: dict[str, DataFrame], taxa: DataFrame,
+                            observers: DataFrame) -> dict[str, str]:
+    """Write stored state, then derive and write the rollups from the written state
+    (the expensive aggregate runs once; lineage restarts at the written files)."""
+    locations = versions.write_version(state, folder)
+    locations.update(versions.write_version(publish_from_state(read_state(spark, locations), taxa, observers), folder))
+    return locations
+
+
 def refresh_rollups(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rebuild state and rollups from the live tables of ``warehouse`` and commit them
     as a new version that keeps the same base tables."""
     live = versions.current_locations(spark, warehouse)
     tables = {t: tb.read_location(spark, live[t], t) for t in schemas.CORE_TABLES}
-    state, rollups = build_rollups(tables["sightings"], tables["photos"], tables["taxa"], tables["observers"])
-    keep = {t: live[t] for t in schemas.CORE_TABLES}
-    folder = versions.publish(spark, warehouse, {**state, **rollups}, keep=keep)
-    return rollup_row_counts(spark, {n: f"{folder}/{n}.parquet" for n in ROLLUPS})
+    token = versions.new_token()
+    folder = versions.version_path(warehouse, token)
+    locations = {t: live[t] for t in schemas.CORE_TABLES}
+    locations.update(write_state_and_rollups(spark, folder, build_state(tables["sightings"], tables["photos"]),
+                                             tables["taxa"], tables["observers"]))
+    versions.commit(spark, warehouse, token, locations)
+    return rollup_row_counts(spark, locations)
 
 
 def adopt_tables(spark: SparkSession, warehouse: str, path: str) -> None:
@@ -174,19 +227,20 @@ def net_changes(live: DataFrame, new: DataFrame) -> DataFrame:
     return signed.groupBy(*cols).agg(F.sum("_s").alias("_w")).where(F.col("_w") != 0)
 
 
-def apply_state_delta(state: dict[str, DataFrame], delta: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    out = {}
-    for name, keys in STATE_KEYS.items():
-        both = state[name].select(*keys, "n").unionByName(delta[name].select(*keys, "n"))
-        out[name] = both.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
-    return out
+def add_counts(old: DataFrame, delta: DataFrame) -> DataFrame:
+    """Sum two count tables with the same key columns (NULL keys group together); zero counts drop."""
+    keys = [c for c in old.columns if c != "n"]
+    both = old.select(*keys, "n").unionByName(delta.select(*keys, "n"))
+    return both.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
 
 
 def incremental_state(state: dict[str, DataFrame], live: dict[str, DataFrame],
                       new: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Saved state brought up to date with the net change from ``live`` to ``new`` tables."""
+    """Stored state brought up to date with the net change from ``live`` to ``new`` tables.
+
+    The change is aggregated with the same grouping sets as the state itself, so
+    state and change add up set by set (``gid`` is part of the key)."""
     d_sight = net_changes(live["sightings"], new["sightings"])
     d_photo = net_changes(dedup_photos(live["photos"]), dedup_photos(new["photos"]))
-    delta = state_from_sightings(d_sight, weight="_w")
-    delta.update(state_from_photos(d_photo, weight="_w"))
-    return apply_state_delta(state, delta)
+    return {"state_sightings": add_counts(state["state_sightings"], combined_sighting_state(d_sight, weight="_w")),
+            "state_license": add_counts(state["state_license"], state_from_photos(d_photo, weight="_w"))}

@@ -168,3 +168,11 @@ def test_histogram_edges(spark):
 def test_taxon_parents_matches_sql(spark, sf001, duck, odd, duck_odd):
     assert_matches_sql(taxonomy.taxon_parents_job(spark, sf001), duck, taxonomy.TAXON_PARENTS_SQL)
     assert_matches_sql(taxonomy.taxon_parents_job(spark, odd), duck_odd, taxonomy.TAXON_PARENTS_SQL)
+
+
+def test_sightings_near_matches_sql(spark, sf001, duck, odd, duck_odd):
+    assert_matches_sql(search.sightings_near_job(spark, sf001), duck, search.SIGHTINGS_NEAR_SQL, ordered=True,
+                       rel=1e-9, abs_tol=1e-4)
+    sql = search.sightings_near_sql(10.0, 179.9, 500.0, 1000)
+    assert_matches_sql(search.sightings_near_job(spark, odd, 10.0, 179.9, 500.0, 1000), duck_odd, sql, ordered=True,
+                       rel=1e-9, abs_tol=1e-4)

@@ -154,7 +154,7 @@ def test_anomaly_reports(spark, sf001, duck):
     assert_matches_sql(anomalies.anomaly_monthly_job(spark, sf001), duck, render(anomalies.ANOMALY_MONTHLY_SQL))
     assert_matches_sql(anomalies.anomaly_by_rank_job(spark, sf001), duck, anomalies.ANOMALY_BY_RANK_SQL, ordered=True)
     assert_matches_sql(anomalies.top_anomalies_job(spark, sf001), duck, anomalies.TOP_ANOMALIES_SQL, ordered=True)
-    assert_matches_sql(anomalies.anomaly_points_job(spark, sf001), duck, anomalies.ANOMALY_POINTS_SQL)
+    assert_matches_sql(anomalies.anomaly_points_job(spark, sf001), duck, anomalies.ANOMALY_POINTS_SQL, ordered=True)
     assert_matches_sql(anomalies.anomalous_species_job(spark, sf001), duck, anomalies.ANOMALOUS_SPECIES_SQL,
                        ordered=True)
 

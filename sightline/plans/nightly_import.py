@@ -103,12 +103,8 @@ def _run(spark, warehouse, lines, files, prior, stats_history, pct, run_id, star
         live = versions.current_locations(spark, warehouse)
         locations = write_snapshot(spark, warehouse, lines, incremental_from=live or None)
         written = {t: tb.read_location(spark, locations[t], t) for t in schemas.CORE_TABLES}
-        count_parts = [written[t].agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n")
-                       for t in schemas.CORE_TABLES]
-        all_counts = count_parts[0]
-        for p in count_parts[1:]:
-            all_counts = all_counts.unionByName(p)
-        counts = {r["t"]: int(r["n"]) for r in all_counts.collect()}
+        counts = {r["table_name"]: int(r["rows_loaded"])
+                  for r in spark.read.parquet(locations["load_summary"]).collect()}
         stats = _stats_frame(spark, warehouse, stats_history)
         stats_id = int((stats.agg(F.max("id").alias("m")).first()["m"] or 0)) + 1
         profile_record(profile_sightings(written["sightings"]), stats_id, run_id) \

@@ -17,13 +17,21 @@ def table_path(path: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One table of the snapshot at ``path``, typed by its declared schema."""
-    return typed(spark.read.parquet(table_path(path, name)), name)
+    """One table of the snapshot at ``path``, read with its declared schema (no footer
+    inference at planning time; a file with incompatible types fails at read)."""
+    schema = schemas.TABLES.get(name)
+    if schema is None:
+        return spark.read.parquet(table_path(path, name))
+    return spark.read.schema(schemas.nullable(schema)).parquet(table_path(path, name))
 
 
 def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A table stored at an exact location (as recorded in a version's commit row)."""
-    return typed(spark.read.parquet(location), name)
+    """A table stored at an exact location (as recorded in a version's commit row),
+    read with its declared schema; derived columns stored beside it are not read."""
+    schema = schemas.TABLES.get(name)
+    if schema is None:
+        return spark.read.parquet(location)
+    return spark.read.schema(schemas.nullable(schema)).parquet(location)
 
 
 def typed(df: DataFrame, name: str) -> DataFrame:

@@ -59,3 +59,11 @@ def similar_enough(grams: Column, query_grams: list[str], threshold: float = DEF
     if abs(threshold * 10 - tenths) < 1e-9:
         return (shared * 10 >= union * tenths) & (shared > 0)
     return (shared / union >= F.lit(threshold)) & (shared > 0)
+
+
+def match_stats(grams: Column, query_grams: list[str]) -> Column:
+    """struct(shared, union): sizes of the intersection and union with a fixed trigram
+    list, computed from ``grams`` evaluated once."""
+    q = F.array(*[F.lit(g) for g in query_grams]) if query_grams else F.array().cast("array<string>")
+    return F.element_at(F.transform(F.array(grams), lambda g: F.struct(
+        F.size(F.array_intersect(g, q)).alias("shared"), F.size(F.array_union(g, q)).alias("union"))), 1)

@@ -20,11 +20,17 @@ from sightline.sources import tables as tb
 def taxa_search(taxa: DataFrame, query: str, lim: int = 20, threshold: float = text.DEFAULT_THRESHOLD) -> DataFrame:
     """Taxa whose name has trigram similarity >= threshold with ``query``, best first."""
     q = text.trigrams_of(query)
+    # The statistics are materialised by a one-element explode, so the filter
+    # below cannot re-inline (and re-evaluate) the trigram extraction.
     named = taxa.where(F.col("name").isNotNull()).select(
-        "taxon_id", "name", "rank", "rank_level", "active", text.trigrams(F.col("name")).alias("_g"))
-    matched = named.where(text.similar_enough(F.col("_g"), q, threshold))
+        "taxon_id", "name", "rank", "rank_level", "active",
+        F.explode(F.array(text.match_stats(text.trigrams(F.col("name")), q))).alias("_st"))
+    shared, union = F.col("_st.shared"), F.col("_st.union")
+    tenths = int(round(threshold * 10))
+    enough = (shared * 10 >= union * tenths) if abs(threshold * 10 - tenths) < 1e-9 else (shared / union >= threshold)
+    matched = named.where(enough & (shared > 0))
     out = matched.select("taxon_id", "name", "rank", "rank_level", "active",
-                         text.similarity(F.col("_g"), q).alias("similarity"))
+                         (shared / union).cast("float").alias("similarity"))
     return out.orderBy(F.col("similarity").desc(), F.col("name"), F.col("taxon_id")).limit(lim)
 
 

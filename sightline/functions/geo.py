@@ -32,6 +32,8 @@ MIN_RADIUS = WGS84_A * (1 - WGS84_E2)
 
 COORD_TYPE = T.DecimalType(15, 10)
 VINCENTY_ITERATIONS = 20
+# Iterations of the first, short pass; rows not converged by then take the full pass.
+FAST_ITERATIONS = 6
 
 
 def cell_index(coordinate: Column, resolution: float) -> Column:
@@ -130,7 +132,8 @@ def with_geodesic_distance(df: DataFrame, lat: float, lon: float, out: str = "di
 
     init = F.struct(L.alias("lam"), F.lit(1e9).alias("prev"), F.lit(0.0).alias("ss"), F.lit(0.0).alias("cs"),
                     F.lit(0.0).alias("sig"), F.lit(0.0).alias("c2a"), F.lit(0.0).alias("c2m"))
-    iterated = F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), init, merge, finish)
+    def iterated(n: int) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(n)), init, merge, finish)
     # Spherical fallback (haversine on the mean radius) for pairs that did not converge.
     lat1, lon1 = math.radians(lat), math.radians(lon)
     lat2 = F.radians(F.col(lat_col).cast("double"))
@@ -140,7 +143,10 @@ def with_geodesic_distance(df: DataFrame, lat: float, lon: float, out: str = "di
     # explode of a one-element array materialises the distance once: a later
     # filter on it cannot be pushed below and re-evaluate the expression.
     keep = [c for c in df.columns if c not in ("_vg_su2", "_vg_cu2", "_vg_L")]
-    return df.select(*keep, F.explode(F.array(F.coalesce(iterated, sphere))).alias(out))
+    # Most pairs converge within a few steps; coalesce runs the full iteration count,
+    # and then the spherical fallback, only for rows the short pass left undecided.
+    distance = F.coalesce(iterated(FAST_ITERATIONS), iterated(VINCENTY_ITERATIONS), sphere)
+    return df.select(*keep, F.explode(F.array(distance)).alias(out))
 
 
 def radius_prefilter(lat: float, lon: float, radius_m: float,

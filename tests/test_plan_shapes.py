@@ -47,3 +47,22 @@ def test_scope_filters_reach_the_scan(spark, sf0001, capsys):
 def test_top_k_is_bounded(spark, sf0001, capsys):
     plan = plan_of(species.top_species_job(spark, sf0001), capsys)
     assert "TakeOrderedAndProject" in plan
+
+
+def test_rollup_state_scans_sightings_once(spark, sf0001, capsys):
+    from sightline.plans import rollups
+    from sightline.sources import tables as tb
+    state = rollups.build_state(tb.sightings(spark, sf0001), tb.photos(spark, sf0001))["state_sightings"]
+    plan = plan_of(state, capsys)
+    scans = [l for l in plan.splitlines() if l.startswith("Location:") and "sightings.parquet" in l]
+    assert len(scans) == 1
+    assert "Expand" in plan
+
+
+def test_radius_search_evaluates_distance_once(spark, sf0001, capsys):
+    plan = plan_of(search.sightings_near_job(spark, sf0001), capsys)
+    assert plan.count("Generate") >= 1
+    body = plan.split("\n\n(1)")[0]
+    assert body.count("Generate") == 1
+    pushed = [l for l in plan.splitlines() if l.startswith("PushedFilters")][0]
+    assert "GreaterThanOrEqual(latitude" in pushed and "LessThanOrEqual(longitude" in pushed

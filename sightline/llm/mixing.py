@@ -21,7 +21,9 @@ BUCKETS = 1024
 LEVELS = 3
 EXTRAS = 3
 
-WORD_COUNT = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+def word_count() -> Column:
+    return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
@@ -118,7 +120,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     result is empty.
     """
     columns = [c for c in docs.columns if c not in ("size", "rank", "source_size", "target", "copies", "whole", "cut", "extras")]
-    sized = docs.select(*columns).withColumn("size", WORD_COUNT).withColumn("rank", sampling_rank(seed))
+    sized = docs.select(*columns).withColumn("size", word_count()).withColumn("rank", sampling_rank(seed))
     slim = saved(sized.select("source", "size", "rank"))
     targets = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_copies)
     return match(sized, plan_mix(slim, targets)).select(*columns, "size", "source_size", "target", copies().alias("copies"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.phrases import PhraseScanner, character_offsets, normalised_words, split_closed
-from sightline.llm.store import saved
+from sightline.llm.store import fresh, saved
 from sightline.llm.words import slices
 
 WINDOW_WORDS = 10
@@ -87,8 +87,8 @@ def _scan_function(items: tuple[tuple[str, str | None], ...], width: int) -> Cal
 
 
 def scan_documents(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS,
-                   automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
-    """docs with a column ``scan``: n_words, n_hit (words inside a benchmark window),
+                   automaton_bytes: int = AUTOMATON_BYTES, column: str = "scan") -> DataFrame:
+    """docs with a column (``scan``): n_words, n_hit (words inside a benchmark window),
     items (ids of the items found, sorted as strings), ranges (word numbers of the
     hit passages: first, end, first, end, ...) and spans (the same as character
     offsets of the original text).
@@ -101,8 +101,6 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // automaton_bytes) or 1
-    if "scan" in docs.columns:
-        docs = docs.drop("scan")
     found = F.lit(None).cast(SCAN_DDL)
     for number in range(passes):
         part = items if passes == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
@@ -110,15 +108,15 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
 
         if number:
             docs = saved(docs)
-            found = F.col("scan")
-        docs = docs.withColumn("scan", _scan_function(group, width)("text", found))
+            found = F.col(column)
+        docs = docs.withColumn(column, _scan_function(group, width)("text", found))
     return docs
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, columns unchanged."""
-    columns = docs.columns
-    return scan_documents(docs, benchmark).where(F.col("scan.n_hit") == 0).select(*columns)
+    column = fresh(docs, "scan")
+    return scan_documents(docs, benchmark, column=column).where(F.col(column)["n_hit"] == 0).drop(column)
 
 
 def benchmark_hits(spark: SparkSession, path: str) -> DataFrame:

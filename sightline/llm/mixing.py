@@ -112,12 +112,12 @@ def copies() -> Column:
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most_copies: float = MOST_COPIES,
         seed: int = 0) -> DataFrame:
-    """docs (doc_id, text, source) with size, source_size, target and copies: how
+    """docs (doc_id, text, source, ...) with size, source_size, target and copies: how
     often the mix takes the document.
 
     A null or empty text has size 0 and comes with the whole copies only.  Identical
     rows rank alike, so they are taken or left together.  Without documents the
-    result is empty.
+    result is empty.  Columns of docs named like those of the result are replaced.
     """
     columns = [c for c in docs.columns if c not in ("size", "rank", "source_size", "target", "copies", "whole", "cut", "extras")]
     sized = docs.select(*columns).withColumn("size", word_count()).withColumn("rank", sampling_rank(seed))
@@ -128,8 +128,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as many times as it is taken, columns unchanged."""
-    columns = docs.columns
-    return mix(docs).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*columns)
+    columns, used = docs.columns, ("doc_id", "text", "source")
+    others = F.struct(F.lit(1).alias("one"), *[c for c in columns if c not in used]).alias("others")
+    taken = mix(docs.select(*used, others)).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
+    return taken.select(*[F.col(c) if c in used else F.col("others")[c].alias(c) for c in columns])
 
 
 def source_mix(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.blocks import comparison_tasks
 from sightline.llm.components import components
-from sightline.llm.store import saved
+from sightline.llm.store import fresh, saved
 from sightline.llm.words import WHITE_SPACE, mix, pair_hash, slices, split_words, window_hashes
 
 SHINGLE = 3
@@ -170,7 +170,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     component_id is the smallest doc_id that a chain of links reaches.  Texts without
     words (or null) have no shingles and link with nothing.  Rows that share a doc_id
-    count as one document with several texts; rows without one have no component.
+    may count as linked; rows without one have no component.
     Other columns are ignored.
     """
     sets = saved(describe(docs), "shingles")
@@ -182,7 +182,6 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     tasks = comparison_tasks(members, "family", F.col("size"), TASK_SHINGLES, F.xxhash64("id")).drop("size")
     texts = docs.select(F.col("doc_id").alias("id"), "text").where(F.col("text").isNotNull())
     links = saved(verify(texts.join(tasks, "id")), "verified")
-    # A text that several ids carry links them all; ids with several texts join those.
     groups = components(links)
     distinct = distinct.join(groups, "id", "left").select(*same, F.coalesce("root", "id").alias("component_id"))
     joined = sets.drop("keys").join(distinct, same, "left")
@@ -190,10 +189,14 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-copies, that with the smallest doc_id; columns unchanged."""
+    """One document of each group of near-copies, that with the smallest doc_id; columns unchanged.
+
+    Rows without doc_id stay, and so do repeated rows of the document that is kept.
+    """
     kept = near_copy_groups(docs).where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    column = fresh(docs, "kept_id")
+    kept = kept.select(F.col("doc_id").alias(column)).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(column)), "left_semi")
 
 
 def document_groups(spark: SparkSession, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.phrases import split_closed
+from sightline.llm.store import fresh
 from sightline.llm.words import KEEP_BYTES, Words, mix, slices
 
 FEATURE_BITS = 20
@@ -144,20 +145,21 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLA
     return SeverityModel(names[kept], weights[kept], thresholds)
 
 
-def rate(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """docs with expected_severity (0 to GRADES - 1); a null or empty text has 0."""
+def rate(docs: DataFrame, model: SeverityModel, column: str = "expected_severity") -> DataFrame:
+    """docs with the expected severity (0 to GRADES - 1) in a column; a null or empty text has 0."""
 
     def severity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             parts = [np.where(pc.equal(texts, "").to_numpy(zero_copy_only=False), 0.0, model.severity(texts)) for texts in slices(batch)]
             yield pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
-    return docs.withColumn("expected_severity", F.arrow_udf(severity, "double")("text"))
+    return docs.withColumn(column, F.arrow_udf(severity, "double")("text"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not toxic, columns unchanged."""
-    return rate(docs, train(docs, labels)).where(F.col("expected_severity") < REJECT_AT).select(*docs.columns)
+    column = fresh(docs, "expected_severity")
+    return rate(docs, train(docs, labels), column).where(F.col(column) < REJECT_AT).drop(column)
 
 
 def document_toxicity(spark: SparkSession, path: str) -> DataFrame:

@@ -181,7 +181,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     members = saved(families.select("id", F.col("root").alias("family")).join(distinct.select("id", "size"), "id"), "families")
     tasks = comparison_tasks(members, "family", F.col("size"), TASK_SHINGLES, F.xxhash64("id")).drop("size")
     texts = docs.select(F.col("doc_id").alias("id"), "text").where(F.col("text").isNotNull())
-    links = saved(verify(texts.join(tasks, "id")), "verified")
+    # Few or many, the texts take the same way: always a sort-merge join.
+    links = saved(verify(texts.join(tasks.hint("merge"), "id")), "verified")
     groups = components(links)
     distinct = distinct.join(groups, "id", "left").select(*same, F.coalesce("root", "id").alias("component_id"))
     joined = sets.drop("keys").join(distinct, same, "left")

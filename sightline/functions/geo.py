@@ -196,11 +196,14 @@ def box_area_km2(center_lat: Column, center_lon: Column, size_deg: float | None)
     ``size_deg`` is a number, or None to read the size from a ``scale_deg`` column.
     """
     half = F.lit(float(size_deg) / 2) if size_deg is not None else F.col("scale_deg") / 2
+    center_lat = F.abs(center_lat)  # both hemispheres alike, to the last digit
     south = F.greatest(center_lat - half, F.lit(-90.0))
     north = F.least(center_lat + half, F.lit(90.0))
     west = F.greatest(center_lon - half, F.lit(-180.0))
     east = F.least(center_lon + half, F.lit(180.0))
-    half_width = F.radians(east - west) / 2
+    # Subtracting longitudes would add rounding noise that differs from cell to cell.
+    clipped = (center_lon - half < -180.0) | (center_lon + half > 180.0)
+    half_width = F.when(clipped, F.radians(east - west) / 2).otherwise(F.radians(half))
     t = F.tan(half_width)
 
     def edge(beta: Column) -> Column:

@@ -48,19 +48,6 @@ def similarity(grams: Column, query_grams: list[str]) -> Column:
     return F.when(union > 0, shared / union).otherwise(F.lit(0.0)).cast("float")
 
 
-def similar_enough(grams: Column, query_grams: list[str], threshold: float = DEFAULT_THRESHOLD) -> Column:
-    """``shared / union >= threshold`` tested in integers (threshold with one decimal)."""
-    if not query_grams:
-        return F.lit(False)
-    q = F.array(*[F.lit(g) for g in query_grams])
-    shared = F.size(F.array_intersect(grams, q))
-    union = F.size(F.array_union(grams, q))
-    tenths = int(round(threshold * 10))
-    if abs(threshold * 10 - tenths) < 1e-9:
-        return (shared * 10 >= union * tenths) & (shared > 0)
-    return (shared / union >= F.lit(threshold)) & (shared > 0)
-
-
 def match_stats(grams: Column, query_grams: list[str]) -> Column:
     """struct(shared, union): sizes of the intersection and union with a fixed trigram
     list, computed from ``grams`` evaluated once."""

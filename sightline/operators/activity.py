@@ -19,9 +19,7 @@ from sightline.operators.scope import Scope, apply_scope
 from sightline.operators.species import species_taxa
 from sightline.sources import tables as tb
 
-# Months whose estimated distinct count is below this are counted exactly.
-EXACT_BELOW = 200
-APPROX_RSD = 0.01
+SKETCH_BITS = 14
 
 
 def _running(df: DataFrame, order_col: str, value_col: str, out: str) -> DataFrame:
@@ -84,18 +82,15 @@ def monthly_active_observers_job(spark: SparkSession, path: str, scope: Scope |
 
 def approx_monthly_active_observers(sightings: DataFrame, taxa: DataFrame | None = None,
                                     scope: Scope | None = None) -> DataFrame:
-    """Estimated distinct observers per month: a HyperLogLog++ sketch per month
-    (fixed-size partial aggregates, no shuffle of observer ids), then an exact
-    recount only for months whose estimate is small, where one observer more
-    or less would be a visible error."""
-    df = apply_scope(sightings, taxa, scope).where(F.col("observed_on").isNotNull()) \
-        .select(F.trunc("observed_on", "month").alias("month"), "observer_id")
-    est = df.groupBy("month").agg(F.approx_count_distinct("observer_id", APPROX_RSD).alias("estimate"))
-    small = est.where(F.col("estimate") < EXACT_BELOW).select("month")
-    exact = df.join(small, "month", "left_semi").groupBy("month").agg(
-        F.count_distinct("observer_id").alias("exact"))
-    return est.join(exact, "month", "left").select(
-        "month", F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("active_observers"))
+    """Estimated distinct observers per month from one theta sketch each.
+
+    Sketches have a fixed size and merge, so no observer ids are shuffled.  They are
+    exact up to 2^SKETCH_BITS observers a month and within about 1% beyond.
+    """
+    df = apply_scope(sightings, taxa, scope).where(F.col("observed_on").isNotNull())
+    sketch = F.theta_sketch_agg("observer_id", SKETCH_BITS)
+    return df.groupBy(F.trunc("observed_on", "month").alias("month")).agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("active_observers"))
 
 
 def approx_monthly_active_observers_job(spark: SparkSession, path: str, scope: Scope | None = None) -> DataFrame:
@@ -110,8 +105,8 @@ def _event_rows(sightings: DataFrame, start, end, box, grades) -> DataFrame:
 
 def _first_species_days(rows: DataFrame, taxa: DataFrame) -> DataFrame:
     """(day, new_species): species-rank taxa by the day of their first row."""
-    firsts = rows.select("taxon_id", "observed_on").join(species_taxa(taxa).select("taxon_id"), "taxon_id") \
-        .groupBy("taxon_id").agg(F.min("observed_on").alias("day"))
+    firsts = rows.groupBy("taxon_id").agg(F.min("observed_on").alias("day")) \
+        .join(species_taxa(taxa).select("taxon_id"), "taxon_id")
     return firsts.groupBy("day").agg(F.count(F.lit(1)).alias("new_species"))
 
 

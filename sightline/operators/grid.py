@@ -28,11 +28,6 @@ def located(sightings: DataFrame) -> DataFrame:
     return sightings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
-def with_cell(df: DataFrame, resolution: float) -> DataFrame:
-    return df.withColumn("cell_x", cell_index(F.col("longitude"), resolution)) \
-        .withColumn("cell_y", cell_index(F.col("latitude"), resolution))
-
-
 def grid_counts(sightings: DataFrame, resolution: float = 1.0) -> DataFrame:
     """(cell_x, cell_y, sighting_count) over located rows, repeats included."""
     cells = located(sightings).select(cell_index(F.col("longitude"), resolution).alias("cell_x"),

@@ -42,7 +42,8 @@ def dedup_photos(photos: DataFrame) -> DataFrame:
 
 def photo_counts(photos: DataFrame) -> DataFrame:
     """(sighting_uuid, photo_count): distinct photo ids attached to each sighting after dedup."""
-    return dedup_photos(photos).groupBy("sighting_uuid").agg(F.count(F.lit(1)).alias("photo_count"))
+    kept = photos.groupBy("photo_id").agg(F.min("sighting_uuid").alias("sighting_uuid"))
+    return kept.groupBy("sighting_uuid").agg(F.count(F.lit(1)).alias("photo_count"))
 
 
 DEDUP_PHOTOS_CTE = """dedup AS (
@@ -103,3 +104,26 @@ FROM (SELECT count(DISTINCT sighting_uuid) AS n FROM photos), (SELECT count(*) A
 
 def photo_coverage_job(spark: SparkSession, path: str) -> DataFrame:
     return photo_coverage(tb.sightings(spark, path), tb.photos(spark, path))
+
+
+# Longest side in pixels up to which a photo belongs to a size class.
+SIZE_CLASSES = {"square": 75, "small": 240, "medium": 500, "large": 1024}
+
+
+def photo_dimension_stats(photos: DataFrame) -> DataFrame:
+    """Photos per size class and file extension, each photo id once."""
+    side = F.greatest("width", "height")
+    size = F.when(F.col("width").isNull() | F.col("height").isNull() | (F.least("width", "height") <= 0), "unknown")
+    for name, most in SIZE_CLASSES.items():
+        size = size.when(side <= most, name)
+    return dedup_photos(photos).groupBy(size.otherwise("original").alias("size_class"), "extension").agg(F.count("*").alias("photos"))
+
+
+PHOTO_DIMENSION_STATS_SQL = "WITH " + DEDUP_PHOTOS_CTE + """ SELECT CASE WHEN least(width, height) > 0 AND width IS NOT NULL AND height IS NOT NULL
+  THEN CASE WHEN width <= 75 AND height <= 75 THEN 'square' WHEN width <= 240 AND height <= 240 THEN 'small'
+    WHEN width <= 500 AND height <= 500 THEN 'medium' WHEN width <= 1024 AND height <= 1024 THEN 'large' ELSE 'original' END
+  ELSE 'unknown' END AS size_class, extension, count(*) AS photos FROM dedup GROUP BY ALL"""
+
+
+def photo_dimension_stats_job(spark: SparkSession, path: str) -> DataFrame:
+    return photo_dimension_stats(tb.photos(spark, path))

@@ -12,11 +12,13 @@ first descending.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sightline.sources import tables as tb
+from sightline.plans.views import read_named
 
 Condition = tuple[str, str, object]
 
@@ -25,9 +27,19 @@ def _pattern(value: str) -> str:
     return str(value).replace("*", "%")
 
 
-def condition(cond: Condition) -> Column:
+def exact_literal(value: object, kind: T.DataType | None) -> object:
+    """A float compared with a DECIMAL column as a literal of the column's own type, when
+    it fits exactly: the column is then not cast, and the comparison reaches the scan."""
+    if isinstance(kind, T.DecimalType) and isinstance(value, float):
+        exact = Decimal(repr(value))
+        if -exact.as_tuple().exponent <= kind.scale and abs(exact) < 10 ** (kind.precision - kind.scale):
+            return F.lit(exact).cast(kind)
+    return value
+
+
+def condition(cond: Condition, kind: T.DataType | None = None) -> Column:
     column, op, value = cond
-    c = F.col(column)
+    c, value = F.col(column), exact_literal(value, kind)
     if op == "eq":
         return c == F.lit(value)
     if op == "neq":
@@ -58,8 +70,9 @@ def condition(cond: Condition) -> Column:
 def table_query(df: DataFrame, columns: Sequence[str] | None = None, conditions: Sequence[Condition] = (),
                 order: Sequence[tuple[str, str]] = (), offset: int = 0, limit: int | None = None) -> DataFrame:
     """Filter, then order, offset and limit, then project (a column may repeat)."""
+    kinds = {f.name: f.dataType for f in df.schema.fields}
     for cond in conditions:
-        df = df.where(condition(cond))
+        df = df.where(condition(cond, kinds.get(cond[0])))
     if order:
         keys = [F.col(c).desc_nulls_first() if d.lower() == "desc" else F.col(c).asc_nulls_last() for c, d in order]
         df = df.orderBy(*keys)
@@ -75,7 +88,7 @@ def table_query(df: DataFrame, columns: Sequence[str] | None = None, conditions:
 # The packaged example: precise research or needs-id sightings, most precise first.
 EXAMPLE_QUERY = {
     "table": "sightings",
-    "columns": ("sighting_uuid", "positional_accuracy", "quality_grade", "quality_grade"),
+    "columns": ("sighting_uuid", "positional_accuracy", "quality_grade"),
     "conditions": (("positional_accuracy", "lt", 100), ("quality_grade", "in", ("research", "needs_id")),
                    ("sighting_uuid", "like", "*a*")),
     "order": (("positional_accuracy", "asc"), ("sighting_uuid", "asc")),
@@ -83,12 +96,13 @@ EXAMPLE_QUERY = {
     "limit": 100,
 }
 
-TABLE_QUERY_SQL = """SELECT sighting_uuid, positional_accuracy, quality_grade, quality_grade FROM sightings
+TABLE_QUERY_SQL = """SELECT sighting_uuid, positional_accuracy, quality_grade FROM sightings
 WHERE positional_accuracy < 100 AND quality_grade IN ('research', 'needs_id') AND sighting_uuid LIKE '%a%'
 ORDER BY positional_accuracy ASC NULLS LAST, sighting_uuid ASC NULLS LAST OFFSET 10 LIMIT 100"""
 
 
 def table_query_job(spark: SparkSession, path: str, query: dict | None = None) -> DataFrame:
+    """Query a stored table or a rollup of the tables of ``path`` by name."""
     q = query or EXAMPLE_QUERY
-    return table_query(tb.read_table(spark, path, q["table"]), q.get("columns"), q.get("conditions", ()),
+    return table_query(read_named(spark, path, q["table"]), q.get("columns"), q.get("conditions", ()),
                        q.get("order", ()), q.get("offset", 0), q.get("limit"))

@@ -75,7 +75,7 @@ def sightings_near_job(spark: SparkSession, path: str, lat: float = EXAMPLE_POIN
 def sightings_within_degrees(sightings: DataFrame, lat: float, lon: float, degrees: float) -> DataFrame:
     """Sightings whose planar distance in degrees from (lat, lon) is at most ``degrees``."""
     pad = float(degrees)
-    box = (F.col("latitude").between(geo.coord_literal(max(lat - pad, -1000)), geo.coord_literal(lat + pad))
+    box = (F.col("latitude").between(geo.coord_literal(lat - pad), geo.coord_literal(lat + pad))
            & F.col("longitude").between(geo.coord_literal(lon - pad), geo.coord_literal(lon + pad)))
     dist = F.sqrt((F.col("longitude").cast("double") - F.lit(float(lon))) ** 2
                   + (F.col("latitude").cast("double") - F.lit(float(lat))) ** 2)

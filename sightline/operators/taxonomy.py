@@ -20,10 +20,6 @@ from sightline.operators.counts import counts_per_taxon
 from sightline.operators.scope import Scope, apply_scope
 from sightline.sources import tables as tb
 
-# A chain longer than this is a cycle in the stored paths, not a real lineage.
-MAX_LINEAGE_DEPTH = 100
-
-
 def taxon_parents(taxa: DataFrame) -> DataFrame:
     """Per taxon: parent id, ancestor id list (root first) and depth."""
     ids = ancestor_ids(F.col("ancestry"))
@@ -89,19 +85,19 @@ def taxon_lineage(taxa: DataFrame, target_taxon_id: int) -> DataFrame:
     """The taxon (depth 0) and its chain of parents, each row following its own parent.
 
     A recursive CTE: each step is a join of the current frontier (one row)
-    with the taxonomy; the chain stops at a root or at a parent missing from
-    the table.
+    with the taxonomy; the chain stops at a root, at a parent missing from
+    the table, or at a taxon that it has already passed.
     """
     spark = taxa.sparkSession
     pid = "try_cast(element_at(split(nullif({a}.ancestry, ''), '/'), -1) AS BIGINT)"
     query = f"""
-    WITH RECURSIVE chain(taxon_id, name, rank, rank_level, depth, next_id) AS (
-      SELECT t.taxon_id, t.name, t.rank, t.rank_level, 0, {pid.format(a='t')}
+    WITH RECURSIVE chain(taxon_id, name, rank, rank_level, depth, next_id, passed) MAX RECURSION LEVEL 1000000 AS (
+      SELECT t.taxon_id, t.name, t.rank, t.rank_level, 0, {pid.format(a='t')}, array(t.taxon_id)
       FROM {{taxa}} t WHERE t.taxon_id = {int(target_taxon_id)}
       UNION ALL
-      SELECT t.taxon_id, t.name, t.rank, t.rank_level, c.depth + 1, {pid.format(a='t')}
+      SELECT t.taxon_id, t.name, t.rank, t.rank_level, c.depth + 1, {pid.format(a='t')}, array_append(c.passed, t.taxon_id)
       FROM chain c JOIN {{taxa}} t ON t.taxon_id = c.next_id
-      WHERE c.depth < {MAX_LINEAGE_DEPTH}
+      WHERE NOT array_contains(c.passed, t.taxon_id)
     )
     SELECT taxon_id, name, rank, rank_level, CAST(depth AS INT) AS depth FROM chain
     ORDER BY rank_level DESC NULLS LAST, depth DESC"""
@@ -126,16 +122,15 @@ def taxon_lineage_job(spark: SparkSession, path: str, target_taxon_id: int = EXA
 
 def taxon_children(taxa: DataFrame, sightings: DataFrame, parent: int, lim: int = 100) -> DataFrame:
     """Direct children of ``parent`` with the sightings identified as each child exactly."""
-    children = taxa.where(parent_id(F.col("ancestry")) == int(parent)).select("taxon_id", "name", "rank", "rank_level")
-    own = counts_per_taxon(sightings.join(children.select("taxon_id"), "taxon_id", "left_semi"))
-    out = children.join(own, "taxon_id", "left").select(
+    last = F.element_at(F.split(F.nullif("ancestry", F.lit("")), "/"), -1).try_cast("bigint")
+    children = taxa.where(last == int(parent)).select("taxon_id", "name", "rank", "rank_level")
+    out = children.join(counts_per_taxon(sightings), "taxon_id", "left").select(
         "taxon_id", "name", "rank", "rank_level",
         F.coalesce(F.col("sighting_count"), F.lit(0)).cast("bigint").alias("sighting_count"))
     return out.orderBy(F.col("sighting_count").desc(), F.col("taxon_id")).limit(lim)
 
 
-TAXON_CHILDREN_SQL = """WITH c AS (SELECT * FROM taxa WHERE TRY_CAST(string_split(nullif(ancestry, ''), '/')[-1] AS BIGINT) = {parent}
-  AND NOT list_contains(list_transform(string_split(nullif(ancestry, ''), '/'), lambda x: TRY_CAST(x AS BIGINT) IS NULL), true))
+TAXON_CHILDREN_SQL = """WITH c AS (SELECT * FROM taxa WHERE TRY_CAST(string_split(nullif(ancestry, ''), '/')[-1] AS BIGINT) = {parent})
 SELECT c.taxon_id, c.name, c.rank, c.rank_level, count(s.taxon_id) AS sighting_count
 FROM c LEFT JOIN sightings s ON s.taxon_id = c.taxon_id GROUP BY 1, 2, 3, 4 ORDER BY sighting_count DESC, taxon_id LIMIT 100"""
 
@@ -154,7 +149,8 @@ def ancestor_rollup(sightings: DataFrame, taxa: DataFrame, scope: Scope | None =
                     k: int | None = 15) -> DataFrame:
     """Sightings per name of the strict ancestor at ``rank``; namesakes merge."""
     per_taxon = counts_per_taxon(apply_scope(sightings, taxa, scope))
-    with_path = per_taxon.join(taxa.select("taxon_id", "ancestry"), "taxon_id")
+    below = taxa.where(~F.col("rank").eqNullSafe(F.lit(rank)))  # a taxon of the rank itself adds to no other
+    with_path = per_taxon.join(below.select("taxon_id", "ancestry"), "taxon_id")
     exploded = with_path.select(F.explode(_ancestor_elements(F.col("ancestry"))).alias("ancestor_id"),
                                 "sighting_count")
     at_rank = taxa.where((F.col("rank") == rank) & F.col("name").isNotNull()) \
@@ -165,7 +161,7 @@ def ancestor_rollup(sightings: DataFrame, taxa: DataFrame, scope: Scope | None =
     return out.limit(k) if k is not None else out
 
 
-ANCESTOR_ROLLUP_SQL = """WITH st AS (SELECT t.ancestry FROM sightings s JOIN taxa t ON t.taxon_id = s.taxon_id WHERE {scope}),
+ANCESTOR_ROLLUP_SQL = """WITH st AS (SELECT t.ancestry FROM sightings s JOIN taxa t ON t.taxon_id = s.taxon_id WHERE t.rank IS DISTINCT FROM '{rank}' AND {scope}),
 ex AS (SELECT unnest(list_distinct(list_filter(list_transform(string_split(nullif(ancestry, ''), '/'),
          lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL))) AS a FROM st)
 SELECT t.name, count(*) AS sighting_count FROM ex JOIN taxa t ON t.taxon_id = ex.a

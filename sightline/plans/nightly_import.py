@@ -111,7 +111,7 @@ def _run(spark, warehouse, lines, files, prior, stats_history, pct, run_id, star
             .coalesce(1).write.mode("append").parquet(f"{warehouse}/{STATS}")
         return finished("completed", counts=counts)
     except Exception as exc:  # every failure is logged, the live version stays as it was
-        return finished("failed", f"{type(exc).__name__}: {exc}".strip()[:2000] or "failed")
+        return finished("failed", f"{type(exc).__name__}: {exc}".strip())
 
 
 def nightly_import_job(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:

@@ -13,12 +13,23 @@ from pyspark.sql import functions as F
 
 from sightline import schemas
 from sightline.operators.quality import REPORT_AS_OF, import_health
+from sightline.plans.rollups import ROLLUPS, build_rollups
 from sightline.sources import fs, versions
 from sightline.sources import tables as tb
 
 VIEW_TABLES = ("sightings", "photos", "taxa", "observers", "import_log", "import_stats")
 
 
+def rollups_of(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The rollups of the stored tables of ``path``, computed when they are read."""
+    return build_rollups(*(tb.read_table(spark, path, t) for t in ("sightings", "photos", "taxa", "observers")))[1]
+
+
+def read_named(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A stored table or a rollup by name."""
+    return rollups_of(spark, path)[name] if name in ROLLUPS else tb.read_table(spark, path, name)
+
+
 def register_views(spark: SparkSession, path: str, warehouse: str | None = None, as_of=REPORT_AS_OF) -> list[str]:
     """Register the tables of ``path`` (or the live version of ``warehouse``) as views;
     returns the view names."""
@@ -37,6 +48,10 @@ def register_views(spark: SparkSession, path: str, warehouse: str | None = None,
         if name not in schemas.TABLES and not name.startswith("state_"):
             spark.read.parquet(loc).createOrReplaceTempView(name)
             names.append(name)
+    if not live and {"sightings", "photos", "taxa", "observers"} <= set(names):
+        for name, df in rollups_of(spark, path).items():
+            df.createOrReplaceTempView(name)
+            names.append(name)
     if "import_log" in names:
         import_health(spark.table("import_log"), as_of).createOrReplaceTempView("import_health")
         names.append("import_health")
@@ -51,8 +66,3 @@ def register_views_job(spark: SparkSession, path: str, warehouse: str | None = N
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("view_name", F.col("row_count").cast("bigint"))
-
-
-REGISTER_VIEWS_SQL = " UNION ALL ".join(f"SELECT '{t}' AS view_name, count(*) AS row_count FROM {t}"
-                                        for t in VIEW_TABLES) + \
-    " UNION ALL SELECT 'import_health', count(*) FROM (SELECT 1 FROM import_log WHERE status IN ('completed', 'skipped', 'failed') LIMIT 1)"

@@ -170,15 +170,20 @@ def export_geojson_job(spark: SparkSession, path: str, limit: int | None = 10000
     return read_geojson(spark, out)
 
 
+XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\n": "&#10;", "\r": "&#13;"}
+
+
 def xml_escape(col) -> F.Column:
-    """'&', '<', '>' as entities, '&' first."""
-    return F.replace(F.replace(F.replace(col, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
-                     F.lit(">"), F.lit("&gt;"))
+    """'&', '<', '>' and line breaks as entities, '&' first, so a placemark stays on one line."""
+    for plain, entity in XML_ENTITIES.items():
+        col = F.replace(col, F.lit(plain), F.lit(entity))
+    return col
 
 
 def xml_unescape(col) -> F.Column:
-    return F.replace(F.replace(F.replace(col, F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">")),
-                     F.lit("&amp;"), F.lit("&"))
+    for plain, entity in reversed(XML_ENTITIES.items()):
+        col = F.replace(col, F.lit(entity), F.lit(plain))
+    return col
 
 
 def export_kml(sightings: DataFrame, taxa: DataFrame, path: str, limit: int | None = 10000) -> None:

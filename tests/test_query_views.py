@@ -30,7 +30,9 @@ def test_operators(spark, sf001, duck, cond, sql):
 
 
 def test_views(spark, sf001, duck):
-    assert_matches_sql(views.register_views_job(spark, sf001), duck, views.REGISTER_VIEWS_SQL)
+    rows = {r.view_name: r.row_count for r in views.register_views_job(spark, sf001).collect()}
+    assert set(rows) == {*views.VIEW_TABLES, *rollups.ROLLUPS, "import_health"}
+    assert rows["photos"] == duck.execute("SELECT count(*) FROM photos").fetchone()[0]
     got = spark.sql("SELECT count(*) FROM sightings WHERE quality_grade = :g", args={"g": "research"}).first()[0]
     assert got == duck.execute("SELECT count(*) FROM sightings WHERE quality_grade = 'research'").fetchone()[0]
 
@@ -41,3 +43,13 @@ def test_views_include_rollups(spark, sf0001):
     names = views.register_views(spark, sf0001, warehouse)
     assert set(rollups.ROLLUPS) <= set(names) and "import_health" in names
     assert spark.sql("SELECT sum(sighting_count) FROM monthly_counts").first()[0] > 0
+
+
+def test_rollups_by_name(spark, sf0001):
+    for name in rollups.ROLLUPS:
+        assert query.table_query_job(spark, sf0001, {"table": name, "limit": 1}).count() == 1
+
+
+def test_float_bound_reaches_the_scan(spark, sf0001):
+    df = query.table_query_job(spark, sf0001, {"table": "sightings", "conditions": [("latitude", "gte", 12.5)]})
+    assert "GreaterThanOrEqual(latitude,12.5" in df._jdf.queryExecution().executedPlan().toString()

@@ -148,15 +148,36 @@ def test_trigram_examples(spark):
     assert rows_of(search.taxa_search(df, "!!")) == []
 
 
-def test_anomaly_reports(spark, sf001, duck):
-    assert_matches_sql(anomalies.anomaly_summary_job(spark, sf001), duck, anomalies.ANOMALY_SUMMARY_SQL)
-    assert_matches_sql(anomalies.anomaly_histogram_job(spark, sf001), duck, anomalies.ANOMALY_HISTOGRAM_SQL)
-    assert_matches_sql(anomalies.anomaly_monthly_job(spark, sf001), duck, render(anomalies.ANOMALY_MONTHLY_SQL))
-    assert_matches_sql(anomalies.anomaly_by_rank_job(spark, sf001), duck, anomalies.ANOMALY_BY_RANK_SQL, ordered=True)
-    assert_matches_sql(anomalies.top_anomalies_job(spark, sf001), duck, anomalies.TOP_ANOMALIES_SQL, ordered=True)
-    assert_matches_sql(anomalies.anomaly_points_job(spark, sf001), duck, anomalies.ANOMALY_POINTS_SQL, ordered=True)
-    assert_matches_sql(anomalies.anomalous_species_job(spark, sf001), duck, anomalies.ANOMALOUS_SPECIES_SQL,
-                       ordered=True)
+@pytest.fixture
+def scored(spark):
+    """Six made-up sightings: score, uuid, taxon, day, place."""
+    rows = [(0.9, "a", 1, "2024-01-05", 10.12345, 20.0), (0.5, "b", 1, "2024-01-06", 1.0, 2.0), (0.1, "c", 2, "2024-02-01", None, 2.0),
+            (None, "d", 2, "2024-02-01", 1.0, 2.0), (0.7, "e", 3, None, 3.0, 4.0), (0.9, "f", None, "2024-02-02", 5.0, 6.0)]
+    return spark.createDataFrame(rows, "anomaly_score double, sighting_uuid string, taxon_id bigint, day string, lat double, lon double").selectExpr(
+        "sighting_uuid", "0L observer_id", "cast(lat as decimal(15,10)) latitude", "cast(lon as decimal(15,10)) longitude", "taxon_id",
+        "'research' quality_grade", "cast(day as date) observed_on", "anomaly_score")
+
+
+@pytest.fixture
+def few_taxa(spark):
+    return spark.createDataFrame([(1, "Bufo bufo", "species"), (2, "Bufo", "genus"), (3, "Rana", "species")], "taxon_id bigint, name string, rank string") \
+        .selectExpr("*", "'' ancestry", "10.0D rank_level", "true active")
+
+
+def plain(df):
+    return [tuple(str(v) if v is not None else None for v in r) for r in df.collect()]
+
+
+def test_anomaly_reports(scored, few_taxa):
+    assert plain(anomalies.anomaly_summary(scored)) == [("5", "0.6200", "3")]
+    months = sorted(plain(anomalies.anomaly_monthly(scored)))
+    assert months == [("2024-01-01", "0.7000", "1"), ("2024-02-01", "0.5000", "1")]
+    assert plain(anomalies.anomaly_by_rank(scored, few_taxa)) == [("species", "0.7000", "3"), ("genus", "0.1000", "1")]
+    top = plain(anomalies.top_anomalies(scored, few_taxa, 3))
+    assert [(r[0], r[1], r[5], r[7]) for r in top] == [("0.9000", "Bufo bufo", "10.123", "a"), ("0.9000", None, "5.000", "f"), ("0.7000", "Rana", "3.000", "e")]
+    points = plain(anomalies.anomaly_points(scored, few_taxa))
+    assert [(r[2], r[3]) for r in points] == [("0.900", "Bufo bufo"), ("0.900", None), ("0.700", "Rana")]
+    assert plain(anomalies.anomalous_species(scored, few_taxa, min_obs=2)) == [("Bufo bufo", "0.7000", "2")]
 
 
 def test_histogram_edges(spark):
@@ -176,3 +197,19 @@ def test_sightings_near_matches_sql(spark, sf001, duck, odd, duck_odd):
     sql = search.sightings_near_sql(10.0, 179.9, 500.0, 1000)
     assert_matches_sql(search.sightings_near_job(spark, odd, 10.0, 179.9, 500.0, 1000), duck_odd, sql, ordered=True,
                        rel=1e-9, abs_tol=1e-4)
+
+
+def test_long_and_circular_lineages(spark):
+    rows = [(i, str(i - 1) if i > 1 else None) for i in range(1, 131)] + [(900, "901"), (901, "900")]
+    taxa = spark.createDataFrame(rows, "taxon_id bigint, ancestry string").selectExpr("*", "'x' name", "'genus' rank", "20.0D rank_level")
+    assert taxonomy.taxon_lineage(taxa, 130).count() == 130
+    assert taxonomy.taxon_lineage(taxa, 900).count() == 2
+
+
+def test_children_and_rollup_of_odd_paths(spark):
+    taxa = spark.createDataFrame([(5, None, "A", "family"), (6, "x/5", "B", "family"), (7, "5/6", "C", "species")],
+                                 "taxon_id bigint, ancestry string, name string, rank string").selectExpr("*", "10.0D rank_level")
+    seen = spark.createDataFrame([(6,), (7,)], "taxon_id bigint")
+    assert [r.taxon_id for r in taxonomy.taxon_children(taxa, seen, 5).collect()] == [6]
+    # The sighting of family B itself adds nothing to family A.
+    assert {r.name: r.sighting_count for r in taxonomy.ancestor_rollup(seen, taxa).collect()} == {"A": 1, "B": 1}

@@ -23,7 +23,8 @@ from sightline.llm.words import KEEP_BYTES, Words, mix, slices
 FEATURE_BITS = 20
 BEGINNINGS = (4, 5)          # bytes of a word that also make a feature
 ROWS_PER_CLASS = 3_000       # the model is fitted on at most so many toxic and other rows
-LEAST_ROWS = 5               # training rows that must share a feature
+LEAST_ROWS = 5               # training rows that must share a feature,
+LEAST_EVIDENCE = 5.0         # and standard deviations by which its share must differ between toxic and other rows
 GRADES = 3                   # 0 harmless, 1 mild, 2 severe
 REJECT_AT = 0.5              # expected severity from which a document counts as toxic
 
@@ -65,6 +66,17 @@ class SeverityModel:
         return self.above(np.bincount(text, table[feature], minlength=len(texts))).sum(1)
 
 
+def telling_features(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which features are clearly more, or less, frequent in toxic rows than in others;
+    the rest would add up to noise in long texts."""
+    size = int(columns.max()) + 1 if len(columns) else 1
+    one, zero = (np.bincount(columns[toxic[rows] == c], minlength=size) for c in (1, 0))
+    n_one, n_zero = max(1, int(np.sum(toxic == 1))), max(1, int(np.sum(toxic == 0)))
+    share = (one + zero) / (n_one + n_zero)
+    spread = np.sqrt(share * (1 - share) * (1 / n_one + 1 / n_zero)) + 1e-12
+    return (one + zero >= LEAST_ROWS) & (np.abs(one / n_one - zero / n_zero) >= LEAST_EVIDENCE * spread)
+
+
 def severity_grades(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, grades: int = GRADES) -> np.ndarray:
     """Ordinal grades from yes/no labels.
 
@@ -80,8 +92,8 @@ def severity_grades(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, gr
     return np.where(toxic == 1, 1 + np.searchsorted(cuts, strength, "left"), 0)
 
 
-def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, levels: int = GRADES, rounds: int = 150,
-        rate: float = 0.1, sparsity: float = 2e-4) -> tuple[np.ndarray, np.ndarray]:
+def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, levels: int = GRADES, rounds: int = 400,
+        rate: float = 0.1, sparsity: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds by proximal gradient steps with step sizes per weight.
 
     rows and columns name the features present; classes count alike, and small
@@ -137,10 +149,11 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLA
     if not any(toxic):
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.full(GRADES - 1, 40.0))
     rows, columns = np.repeat(np.arange(len(columns)), [len(c) for c in columns]), np.concatenate(columns)
-    common = np.bincount(columns) >= LEAST_ROWS
-    rows, columns = rows[common[columns]], columns[common[columns]]
+    toxic = np.array(toxic)
+    telling = telling_features(rows, columns, toxic)
+    rows, columns = rows[telling[columns]], columns[telling[columns]]
     names, columns = np.unique(columns, return_inverse=True)
-    weights, thresholds = fit(rows, columns, severity_grades(rows, columns, np.array(toxic)))
+    weights, thresholds = fit(rows, columns, severity_grades(rows, columns, toxic))
     kept = np.flatnonzero(weights)
     return SeverityModel(names[kept], weights[kept], thresholds)
 

@@ -153,7 +153,9 @@ def open_windows(docs: DataFrame) -> DataFrame:
 def earlier(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     """rows whose keys occur in several documents, with ``first``, the smallest of them."""
     seen = rows.groupBy(*keys).agg(F.min("doc").alias("first"), F.max("doc").alias("last"), *more)
-    return rows.join(seen.where(F.col("first") < F.col("last")).drop("last"), keys)
+    # Read from files, the counted side is dealt out anew, and Spark can split a key
+    # that a large part of all documents has.
+    return rows.join(saved(seen.where(F.col("first") < F.col("last")).drop("last"), "shared"), keys)
 
 
 def keep_words(docs: DataFrame) -> DataFrame:

@@ -2,21 +2,20 @@
 
 Order of work: take the warehouse lock, log the run as ``running``, decide
 from the upstream file fingerprints whether to skip, validate the raw text,
-apply the row-drop guard, load and publish the new version with all rollups
-(one commit), profile the loaded sightings, and log the final state.  Every
-failure -- including validation and the guard -- is logged as ``failed`` with
-a message, and the previous version stays live.
+apply the row-drop guard, write the new version with all rollups and the
+profile of its sightings, publish it with one commit, and log the final state.
+Every failure -- including validation and the guard -- is logged as ``failed``
+with a message, and the previous version stays live.
 
 Decisions (skip, violations, guard) are single scalars brought to the driver;
 all data work stays in Spark.  A stop mid-run leaves a ``running`` row in the
 append-only run log and, at most, an uncommitted version folder that readers
-never see; the next run starts a fresh version.
+never see; the next run marks the dead one as ``failed`` and starts afresh.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,31 +25,23 @@ from sightline.operators.quality import profile_record, profile_sightings
 from sightline.plans import rollups as rp
 from sightline.plans.snapshot_load import write_snapshot
 from sightline.session import scratch_path
-from sightline.sources import changes, fs, snapshot, versions
+from sightline.sources import changes, snapshot, versions
 from sightline.sources import tables as tb
+from sightline.sources.lock import exclusive
 from sightline.sources.runs import RUN_COLUMNS, RunLog, RunState
 
-LOCK = "_lock"
-STATS = "_import_stats"
+LOCKS = "_locks"
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _stats_frame(spark: SparkSession, warehouse: str, seed: DataFrame | None) -> DataFrame:
-    path = f"{warehouse.rstrip('/')}/{STATS}"
-    parts = []
-    if fs.exists(spark, path):
-        parts.append(tb.typed(spark.read.parquet(path), "import_stats"))
-    if seed is not None:
-        parts.append(tb.typed(seed, "import_stats"))
-    if not parts:
-        return spark.createDataFrame([], schemas.IMPORT_STATS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def close_dead_runs(log: RunLog) -> None:
+    """Mark runs that never ended as failed.  Only the holder of the lock may call this."""
+    for run in log.read().where("status = 'running'").collect():
+        log.append(RunState(id=run.id, status="failed", started_at=run.started_at, finished_at=_now(),
+                            error_message="the run stopped before its end"))
 
 
 def nightly_import(spark: SparkSession, warehouse: str, lines: DataFrame, files: DataFrame,
@@ -58,11 +49,9 @@ def nightly_import(spark: SparkSession, warehouse: str, lines: DataFrame, files:
                    pct: int = 50) -> DataFrame:
     """Run one import into ``warehouse``; returns the run's final import_log row."""
     warehouse = warehouse.rstrip("/")
-    lock = f"{warehouse}/{LOCK}"
-    if not fs.create_exclusive(spark, lock, f"{uuid.uuid4().hex} {_now().isoformat()}"):
-        raise RuntimeError(f"another import holds {lock}; remove it only if that run is known to be dead")
-    try:
+    with exclusive(spark, f"{warehouse}/{LOCKS}"):
         log = RunLog(spark, warehouse)
+        close_dead_runs(log)
         prior = log.read()
         if history is not None:
             prior = tb.typed(history, "import_log").join(prior.select("id"), "id", "left_anti").unionByName(prior)
@@ -75,8 +64,6 @@ def nightly_import(spark: SparkSession, warehouse: str, lines: DataFrame, files:
                 final.photos_count, final.taxa_count, final.observers_count, final.error_message,
                 final.duration_seconds)]
         return spark.createDataFrame(row, schemas.nullable(schemas.IMPORT_LOG))
-    finally:
-        fs.delete_file(spark, lock)
 
 
 def _run(spark, warehouse, lines, files, prior, stats_history, pct, run_id, started) -> RunState:
@@ -101,14 +88,13 @@ def _run(spark, warehouse, lines, files, prior, stats_history, pct, run_id, star
             return finished("failed", f"row-drop guard: {guard['new_count']} sightings below the minimum "
                                       f"{guard['min_allowed']} (previous {guard['previous_count']})")
         live = versions.current_locations(spark, warehouse)
-        locations = write_snapshot(spark, warehouse, lines, incremental_from=live or None)
-        written = {t: tb.read_location(spark, locations[t], t) for t in schemas.CORE_TABLES}
+        stats = tb.read_location(spark, live["import_stats"], "import_stats") if "import_stats" in live else stats_history
+        stats = spark.createDataFrame([], schemas.IMPORT_STATS) if stats is None else tb.typed(stats, "import_stats")
+        stats_id = int(stats.agg(F.max("id").alias("m")).first()["m"] or 0) + 1
+        locations = write_snapshot(spark, warehouse, lines, incremental_from=live or None, import_stats=lambda sightings: stats.unionByName(
+            profile_record(profile_sightings(sightings), stats_id, run_id)))
         counts = {r["table_name"]: int(r["rows_loaded"])
                   for r in spark.read.parquet(locations["load_summary"]).collect()}
-        stats = _stats_frame(spark, warehouse, stats_history)
-        stats_id = int((stats.agg(F.max("id").alias("m")).first()["m"] or 0)) + 1
-        profile_record(profile_sightings(written["sightings"]), stats_id, run_id) \
-            .coalesce(1).write.mode("append").parquet(f"{warehouse}/{STATS}")
         return finished("completed", counts=counts)
     except Exception as exc:  # every failure is logged, the live version stays as it was
         return finished("failed", f"{type(exc).__name__}: {exc}".strip())

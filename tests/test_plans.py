@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 import pytest
 
 from sightline import schemas
 from sightline.operators import counts, grid, groups, photos, species_area
 from sightline.plans import nightly_import, rollups, snapshot_load
 from sightline.session import scratch_path
-from sightline.sources import snapshot, versions
+from sightline.sources import runs, snapshot, versions
 from sightline.sources import tables as tb
+from sightline.sources.lock import exclusive
 from tests.compare import assert_rows_equal, rows_of
 
 DIRECT = {
@@ -144,8 +148,41 @@ def test_nightly_import_completes_on_clean_lines(spark, sf001):
     loaded = {r[0]: r[4] for r in rows_of(snapshot.load_summary(clean))}
     assert (got[0][4], got[0][5], got[0][6], got[0][7]) == (loaded["sightings"], loaded["photos"], loaded["taxa"],
                                                             loaded["observers"])
-    stats = spark.read.parquet(warehouse + "/_import_stats")
-    assert stats.count() == 1
+    stats = versions.read_current(spark, warehouse, "import_stats").collect()
+    assert [r.import_id for r in stats] == [got[0][0]]
+
+
+def test_nightly_import_after_a_dead_run(spark, sf0001):
+    warehouse = scratch_path(spark, "wh")
+    lines, no_files = tb.snapshot_lines(spark, sf0001), tb.snapshot_files(spark, sf0001).where("false")
+    log = runs.RunLog(spark, warehouse)
+    log.append(runs.RunState(id=1, started_at=dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)))
+    with exclusive(spark, warehouse + "/_locks"):
+        with pytest.raises(RuntimeError, match="another import"):
+            nightly_import.nightly_import(spark, warehouse, lines, no_files)
+        assert log.read().first().status == "running"
+        time.sleep(0.1)
+        with exclusive(spark, warehouse + "/_locks", lease=0.05):
+            pass  # a file that is older than the lease holds nobody up
+    assert nightly_import.nightly_import(spark, warehouse, lines.where("false"), no_files).first().id == 2
+    assert log.read().where("id = 1").first().status == "failed"
+
+
+def test_failed_profile_keeps_the_live_version(spark, sf0001, monkeypatch):
+    warehouse = scratch_path(spark, "wh")
+    rollups.adopt_tables(spark, warehouse, sf0001)
+    before = versions.current_locations(spark, warehouse)
+    lines = tb.snapshot_lines(spark, sf0001)
+    bad = snapshot.validate_snapshot(lines).select("file_name").distinct()
+
+    def broken(*args):
+        raise ValueError("profile failed")
+
+    monkeypatch.setattr(nightly_import, "profile_record", broken)
+    run = nightly_import.nightly_import(spark, warehouse, lines.join(bad, "file_name", "left_anti"),
+                                        tb.snapshot_files(spark, sf0001).where("false")).first()
+    assert run.status == "failed" and "profile failed" in run.error_message
+    assert versions.current_locations(spark, warehouse) == before
 
 
 def test_rollups_exist_before_first_build(spark, sf0001):

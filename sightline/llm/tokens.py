@@ -114,8 +114,11 @@ def encoder(path: str) -> PieceEncoder:
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A zstandard dictionary from at most SAMPLE_DOCUMENTS short documents; empty
     when they hold too little text for one."""
-    sample = (docs.where((F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARACTERS))
-              .select("text").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE_DOCUMENTS))
+    # Few rows beyond the sample pass the first filter, so no task sends a sample of its own.
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52))
+    share = min(1.0, 4 * SAMPLE_DOCUMENTS / max(1, docs.count()))
+    short = docs.where(place < int(share * (1 << 52))).where((F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARACTERS))
+    sample = short.select("text").orderBy(place, "text").limit(SAMPLE_DOCUMENTS)
     texts = pa.array([r.text for r in sample.collect()], pa.string())
     ids, counts = encoder(tokenizer).encode(texts)
     ids = ids.astype(f"<u{encoder(tokenizer).id_bytes}")

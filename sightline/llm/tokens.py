@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -63,21 +64,15 @@ class PieceEncoder:
 
     def clear(self) -> None:
         self.known: dict[int, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.begins, self.sizes, self.used = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64), 0
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.begins = np.zeros(0, np.int64)
 
     def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        for key, done in zip(keys, self.tokenizer.encode_batch(pieces, add_special_tokens=False)):
-            ids, number = done.ids, len(self.known)
-            if self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), np.uint32)])
-            if number == len(self.begins):
-                self.begins = np.concatenate([self.begins, np.zeros(number, np.int64)])
-                self.sizes = np.concatenate([self.sizes, np.zeros(number, np.int64)])
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.begins[number], self.sizes[number] = self.used, len(ids)
-            self.used += len(ids)
-            self.known[key] = number
+        ids = [done.ids for done in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        self.known.update(zip(keys, range(len(self.sizes), len(self.sizes) + len(keys))))
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
+        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.uint32)])
+        self.begins = np.cumsum(self.sizes) - self.sizes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice of texts without nulls, and the number of ids of each text."""
@@ -98,8 +93,11 @@ class PieceEncoder:
             self.clear()
         keys = keys.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.known]
-        self._learn([keys[i] for i in new], [data[starts[j]:ends[j]].tobytes().decode() for j in example[new]] if new else [])
-        number = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[inverse]
+        if new:
+            text = data.tobytes()
+            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
+            self._learn([keys[i] for i in new], [text[a:b].decode() for a, b in spans])
+        number = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[inverse]
         size = self.sizes[number]
         upto = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.arange(upto[-1]) + np.repeat(self.begins[number] - upto[:-1], size)]

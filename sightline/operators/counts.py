@@ -7,11 +7,13 @@ sighting.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.numeric import pct_half_up
-from sightline.operators.scope import Scope, apply_scope
+from sightline.operators.scope import NO_SCOPE, Scope, apply_scope, subtree_taxa
 from sightline.sources import tables as tb
 
 # English three-letter month abbreviations, January first.
@@ -77,6 +79,19 @@ def counts_per_taxon(sightings: DataFrame) -> DataFrame:
             .groupBy("taxon_id").agg(F.count(F.lit(1)).alias("sighting_count")))
 
 
+def scoped_counts_per_taxon(sightings: DataFrame, taxa: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """counts_per_taxon of the sightings in scope.
+
+    A subtree keeps or drops whole taxa, so it is chosen among the counts: the rows
+    of a frequent taxon are summed where they are read, not shuffled for a join.
+    """
+    scope = scope or NO_SCOPE
+    counts = counts_per_taxon(apply_scope(sightings, taxa, replace(scope, roots=())))
+    if not scope.taxon_roots:
+        return counts
+    return counts.join(subtree_taxa(taxa, scope.taxon_roots), "taxon_id", "left_semi")
+
+
 def taxon_counts(sightings: DataFrame, taxa: DataFrame) -> DataFrame:
     """Sighting count, name and rank of every observed taxon present in taxa."""
     return counts_per_taxon(sightings).join(taxa.select("taxon_id", "name", "rank"), "taxon_id") \
@@ -112,7 +127,7 @@ def observer_counts_job(spark: SparkSession, path: str) -> DataFrame:
 
 def rank_counts(sightings: DataFrame, taxa: DataFrame, scope: Scope | None = None) -> DataFrame:
     """Sightings per non-NULL taxon rank."""
-    per_taxon = counts_per_taxon(apply_scope(sightings, taxa, scope))
+    per_taxon = scoped_counts_per_taxon(sightings, taxa, scope)
     ranked = per_taxon.join(taxa.where(F.col("rank").isNotNull()).select("taxon_id", "rank"), "taxon_id")
     return ranked.groupBy("rank").agg(F.sum("sighting_count").cast("bigint").alias("sighting_count"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators.counts import counts_per_taxon
+from sightline.operators.counts import counts_per_taxon, scoped_counts_per_taxon
 from sightline.operators.photos import DEDUP_PHOTOS_CTE, photo_counts
 from sightline.operators.scope import Scope, apply_scope
 from sightline.sources import tables as tb
@@ -27,7 +27,7 @@ def species_taxa(taxa: DataFrame) -> DataFrame:
 
 def top_species(sightings: DataFrame, taxa: DataFrame, scope: Scope | None = None, k: int | None = 20) -> DataFrame:
     """Most observed species names in scope; namesakes merge; ties broken by name."""
-    per_taxon = counts_per_taxon(apply_scope(sightings, taxa, scope))
+    per_taxon = scoped_counts_per_taxon(sightings, taxa, scope)
     named = per_taxon.join(species_taxa(taxa), "taxon_id")
     per_name = named.groupBy(F.col("name").alias("species")).agg(
         F.sum("sighting_count").cast("bigint").alias("sighting_count"))

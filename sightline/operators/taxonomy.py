@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from sightline.functions.taxonomy import (DEFAULT_GROUPS, ancestor_ids, group_flags, group_label, parent_id,
                                           path_elements)
-from sightline.operators.counts import counts_per_taxon
-from sightline.operators.scope import Scope, apply_scope
+from sightline.operators.counts import counts_per_taxon, scoped_counts_per_taxon
+from sightline.operators.scope import Scope
 from sightline.sources import tables as tb
 
 def taxon_parents(taxa: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def _ancestor_elements(ancestry) -> F.Column:
 def ancestor_rollup(sightings: DataFrame, taxa: DataFrame, scope: Scope | None = None, rank: str = "family",
                     k: int | None = 15) -> DataFrame:
     """Sightings per name of the strict ancestor at ``rank``; namesakes merge."""
-    per_taxon = counts_per_taxon(apply_scope(sightings, taxa, scope))
+    per_taxon = scoped_counts_per_taxon(sightings, taxa, scope)
     below = taxa.where(~F.col("rank").eqNullSafe(F.lit(rank)))  # a taxon of the rank itself adds to no other
     with_path = per_taxon.join(below.select("taxon_id", "ancestry"), "taxon_id")
     exploded = with_path.select(F.explode(_ancestor_elements(F.col("ancestry"))).alias("ancestor_id"),

@@ -44,6 +44,20 @@ def test_scope_filters_reach_the_scan(spark, sf0001, capsys):
     assert not any("anomaly_score" in l for l in schema if l.startswith("ReadSchema"))
 
 
+def test_subtree_reports_count_before_they_join(spark, sf0001, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(species.top_species_job(spark, sf0001, Scope(roots=(1,))), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Read from the scan upwards: the rows are aggregated before the first exchange.
+    tree = plan.split("\n\n(1)")[0].splitlines()
+    scan = next(i for i, line in enumerate(tree) if "Scan parquet" in line)
+    above = [line for line in tree[:scan] if "Exchange" in line or "HashAggregate" in line]
+    assert "HashAggregate" in above[-1]
+
+
 def test_top_k_is_bounded(spark, sf0001, capsys):
     plan = plan_of(species.top_species_job(spark, sf0001), capsys)
     assert "TakeOrderedAndProject" in plan

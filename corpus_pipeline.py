@@ -19,8 +19,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """One document of each group of near-copies stays."""
-    return near_copies.drop_near_copies(docs)
+    """One document of each group that shares four fifths of its five-word shingles stays."""
+    return near_copies.drop_near_copies(docs, width=5, similarity=80)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sightline.llm import decontamination, licenses, mixing, near_copies, passages, tokens, toxicity
 from sightline.session import scratch_path
 from tests.llm.conftest import name_words, plain_words, sentence
@@ -28,15 +29,18 @@ def copies():
     return rows + ODD
 
 
-def test_near_copies_match_brute_force(make_docs, copies):
-    sets = [(i, {tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if (w := plain_words(t, lower=True)) else set()) for i, t in copies]
+@pytest.mark.parametrize("width, similarity", [(3, 90), (5, 80)])
+def test_near_copies_match_brute_force(make_docs, copies, width, similarity):
+    part = copies[0][1].split()
+    copies = copies + [(40, " ".join(part[:180])), (41, " ".join(part[50:58])), (42, " ".join(part[50:59]))]  # linked by the wider rule only
+    sets = [(i, {tuple(w[k:k + width]) for k in range(max(1, len(w) - width + 1))} if (w := plain_words(t, lower=True)) else set()) for i, t in copies]
     root = {i: i for i, _ in sets}
     for _ in sets:
         for i, a in sets:
             for j, b in sets:
-                if None not in (i, j) and a and 100 * len(a & b) >= 90 * len(a | b):
+                if None not in (i, j) and a and 100 * len(a & b) >= similarity * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
-    got = sorted(map(repr, map(tuple, near_copies.near_copy_groups(make_docs(copies)).collect())))
+    got = sorted(map(repr, map(tuple, near_copies.near_copy_groups(make_docs(copies), width, similarity).collect())))
     assert got == sorted(repr((i, len(s), root[i] if i is not None else None)) for i, s in sets)
 
 
@@ -47,6 +51,17 @@ def test_similarity_at_the_border_links():
         assert set(near_copies.part_keys(full)) & set(near_copies.part_keys(less))
         assert near_copies.verified_links(np.array([1, 2]), [full, less], np.zeros(2), False)
         assert not near_copies.verified_links(np.array([1, 2]), [full, less[1:]], np.zeros(2), False)
+    for full in [np.arange(5, dtype=np.uint64), *shingles]:
+        less = full[len(full) // 5:]
+        assert set(near_copies.part_keys(full, 80)) & set(near_copies.part_keys(less, 80))
+        assert near_copies.verified_links(np.array([1, 2]), [full, less], np.zeros(2), False, 80)
+        assert not near_copies.verified_links(np.array([1, 2]), [full, less[1:]], np.zeros(2), False, 80)
+
+
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark, make_docs):
+    text = sentence(1, 200, 10_000).split()
+    docs = make_docs([(1, " ".join(text)), (2, " ".join(text[:170])), (3, " ".join(text[:120]))])
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()) == [1, 3]
 
 
 def test_passages_match_brute_force(make_docs, copies):

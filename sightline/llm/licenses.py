@@ -1,13 +1,12 @@
 """License scan: which license notices a document carries.
 
 Two ways of finding them.  Fixed phrases are matched word for word.  Notices that
-were reworded, cut or reordered are found by an exact set-similarity join between
-the lines of the documents and notice templates: a line matches when it contains
-at least CONTAINMENT of a template's distinct words.  Template words are ordered by
-how often the whole corpus uses them, rarest first; a line that reaches the
-threshold must hold one of the first few (prefix filter), has to be long enough
-(length filter), and is given up when the words left after the first shared one
-can't reach it any more (positional filter).
+were reworded, cut, reordered or wrapped are found by an exact set-similarity join
+between the documents and notice templates: a document matches when some WINDOW_WORDS
+consecutive words, over line breaks too, hold at least CONTAINMENT of a template's
+distinct words.  Template words are ordered by how often the whole corpus uses them,
+rarest first; a window that reaches the threshold must hold one of the first few
+(prefix filter), so only the windows around those are compared.
 """
 
 from __future__ import annotations
@@ -25,17 +24,17 @@ from sightline.llm.words import Words, slices
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 TEMPLATES = {
-    "apache-2.0": "licensed under the apache license version 2 0",
-    "gpl-3.0": "this work is licensed under the gnu general public license version 3",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc-by-sa": "licensed under cc by sa 4 0",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "mpl-2.0": "subject to the terms of the mozilla public license version 2 0",
-    "public-domain": "this work has been released into the public domain",
+    "licensed under the apache license version 2 0": "apache-2.0",
+    "this work is licensed under the gnu general public license version 3": "gpl-3.0",
+    "licensed under cc by nc 4 0": "cc-by-nc",
+    "licensed under cc by sa 4 0": "cc-by-sa",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "subject to the terms of the mozilla public license version 2 0": "mpl-2.0",
+    "this work has been released into the public domain": "public-domain",
 }
 CONTAINMENT = 0.9
-BLOCK_WORDS = 40  # longer lines are compared in blocks of so many words, each half over the last
+WINDOW_WORDS = 40  # a notice with what stands between its words
 
 RESULT_DDL = ("struct<n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,"
               "base_labels:array<string>,labels:array<string>,score:double>")
@@ -62,62 +61,66 @@ def word_counts(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
 
 
 class TemplateIndex:
-    """Templates as word sets, rarest word first, with the words of their prefixes."""
+    """Templates (text to label) as word sets, rarest word first, with the words of their prefixes."""
 
     def __init__(self, templates: dict[str, str], frequency: dict[str, int], containment: float):
-        self.labels, self.words, self.least = [], [], []
-        self.prefix: dict[str, list[tuple[int, int]]] = {}
-        for label, text in templates.items():
-            words = sorted(set(text.split()), key=lambda w: (frequency.get(w, 0), w))
-            least = ceil(containment * len(words) - 1e-9)
-            for place, word in enumerate(words[:len(words) - least + 1]):
-                self.prefix.setdefault(word, []).append((len(self.labels), place))
-            self.labels.append(label)
-            self.words.append(words)
-            self.least.append(least)
-        self.keys = list(self.prefix)
-        hashes = split_closed(pa.array(self.keys, pa.string())).hashes()
-        self.order = np.argsort(hashes)
-        self.hashes = hashes[self.order]
+        self.labels = list(templates.values())
+        sets = [sorted(set(text.split()), key=lambda w: (frequency.get(w, 0), w)) for text in templates]
+        self.sizes = [len(words) for words in sets]
+        self.least = [ceil(containment * size - 1e-9) for size in self.sizes]
+        vocabulary = sorted({w for words in sets for w in words})
+        hashes = split_closed(pa.array(vocabulary, pa.string())).hashes()
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        number = {vocabulary[at]: n for n, at in enumerate(order.tolist())}
+        # Whether a template has a word; the last column stands for all other words.
+        self.member = np.zeros((len(sets), len(vocabulary) + 1), bool)
+        self.prefix: dict[int, list[int]] = {}
+        for template, words in enumerate(sets):
+            self.member[template, [number[w] for w in words]] = True
+            for word in words[:len(words) - self.least[template] + 1]:
+                self.prefix.setdefault(number[word], []).append(template)
 
     def matches(self, words: Words) -> Iterator[tuple[int, str, float]]:
-        """(text, label, containment) of each line block that reaches a threshold."""
+        """(text, label, containment) of windows that reach a threshold, the best of each
+        text and template among them."""
         h = words.hashes()
         if not len(h) or not len(self.hashes):
             return
         at = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
-        places = np.flatnonzero(self.hashes[at] == h)
-        if not len(places):
-            return
-        # Lines: a new one starts after each line break and with each text.
-        line = np.cumsum(words.data == 10)[words.starts]
-        line_start = np.searchsorted(line, line[places], "left")
-        line_end = np.searchsorted(line, line[places], "right")
-        cache: dict[tuple[int, int], set[str]] = {}
-        seen = set()
-        for place, begin, end in zip(places.tolist(), line_start.tolist(), line_end.tolist()):
-            text = int(np.searchsorted(words.first, place, "right")) - 1
-            word = self.keys[self.order[at[place]]]
-            half = BLOCK_WORDS // 2
-            first = begin if end - begin <= BLOCK_WORDS else max(begin, begin + ((place - begin) // half - 1) * half)
-            for block in range(first, place + 1, half):
-                stop = min(end, block + BLOCK_WORDS)
-                if (block, stop) not in cache:
-                    cache[block, stop] = {words.data[a:b].tobytes().decode() for a, b in zip(words.starts[block:stop], words.ends[block:stop])}
-                own = cache[block, stop]
-                for template, position in self.prefix[word]:
-                    least, wanted = self.least[template], self.words[template]
-                    if (block, template) in seen or len(own) < least or len(wanted) - position < least:
-                        continue
-                    # The first shared word decides; what stands before it in the template is missing.
-                    if any(w in own for w in wanted[:position]):
-                        continue
-                    seen.add((block, template))
-                    shared = sum(w in own for w in wanted[position:])
-                    if shared >= least:
-                        yield text, self.labels[template], shared / len(wanted)
-                if end - begin <= BLOCK_WORDS:
-                    break
+        known = np.where(self.hashes[at] == h, at, len(self.hashes))
+        places = np.flatnonzero(np.isin(known, list(self.prefix)))
+        texts = np.searchsorted(words.first, places, "right") - 1
+        best: dict[tuple[int, int], int] = {}
+        for place, text, begin, end in zip(places.tolist(), texts.tolist(), words.first[texts].tolist(), words.first[texts + 1].tolist()):
+            begin = max(begin, place - WINDOW_WORDS + 1)
+            around = known[begin:min(end, place + WINDOW_WORDS)]
+            for template in self.prefix[int(known[place])]:
+                found = best.get((text, template), 0)
+                if found == self.sizes[template]:
+                    continue
+                own = np.flatnonzero(self.member[template, around])
+                if len(own) < max(self.least[template], found + 1):
+                    continue
+                shared = most_distinct(own.tolist(), around[own].tolist())
+                if shared >= self.least[template] and shared > found:
+                    best[text, template] = shared
+                    yield text, self.labels[template], shared / self.sizes[template]
+
+
+def most_distinct(places: list[int], words: list[int]) -> int:
+    """The most different words that stand within one window; places ascend."""
+    inside: dict[int, int] = {}
+    most = left = 0
+    for place, word in zip(places, words):
+        inside[word] = inside.get(word, 0) + 1
+        while places[left] <= place - WINDOW_WORDS:
+            inside[words[left]] -= 1
+            if not inside[words[left]]:
+                del inside[words[left]]
+            left += 1
+        most = max(most, len(inside))
+    return most
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
@@ -129,7 +132,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
 
     A null or empty text has no words, no labels and score 0.
     """
-    frequency = word_counts(docs, sorted({w for t in templates.values() for w in t.split()}))
+    frequency = word_counts(docs, sorted({w for t in templates for w in t.split()}))
     index = TemplateIndex(templates, frequency, containment)
     names = list(phrases.values())
 

@@ -109,6 +109,16 @@ def test_licenses(make_docs):
     assert got[None]["n_words"] == 0 and got[None]["labels"] == [] and got[None]["score"] == 0
 
 
+def test_notices_are_found_across_lines_and_wherever_they_start(make_docs):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted"
+    spread = "licensed under the Apache License " + sentence(3, 30) + " version 2.0"
+    docs = [(1, mit), (2, bsd), *[(10 + k, f"{sentence(k, k)} {spread} {sentence(9, 70)}") for k in range(0, 40, 3)],
+            (3, "licensed under the Apache License " + sentence(3, 33) + " version 2.0")]
+    got = {r.doc_id: r.license["labels"] for r in licenses.scan_licenses(make_docs(docs)).collect()}
+    assert got == {1: ["mit"], 2: ["bsd"], 3: [], **{10 + k: ["apache-2.0"] for k in range(0, 40, 3)}}
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
 def test_token_files_hold_what_the_library_encodes(spark, make_docs):
     library = Tokenizer.from_file(TOKENIZER)

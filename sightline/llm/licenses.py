@@ -29,6 +29,9 @@ TEMPLATES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under cc by sa 4 0": "cc-by-sa",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "released under the mit license": "mit",
+    "licensed under the mit license": "mit",
+    "distributed under the mit license": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "subject to the terms of the mozilla public license version 2 0": "mpl-2.0",
     "this work has been released into the public domain": "public-domain",

@@ -109,6 +109,14 @@ def test_licenses(make_docs):
     assert got[None]["n_words"] == 0 and got[None]["labels"] == [] and got[None]["score"] == 0
 
 
+def test_short_notices(make_docs):
+    lines = {"Released under the MIT License.": "mit", "Licensed under the MIT License": "mit", "Distributed under the MIT license.": "mit",
+             "Licensed under the Apache License, Version 2.0.": "apache-2.0", "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+             "This work is licensed under the GNU General Public License, version 3.": "gpl-3.0", "All rights reserved.": "reserved"}
+    got = {r.text: r.license for r in licenses.scan_licenses(make_docs(list(enumerate(lines)))).collect()}
+    assert all(label in got[line]["labels"] and got[line]["score"] == 1 for line, label in lines.items())
+
+
 def test_notices_are_found_across_lines_and_wherever_they_start(make_docs):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software"
     bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted"

@@ -29,8 +29,10 @@ from sightline.functions.geo import cell_index
 from sightline.functions.taxonomy import DEFAULT_GROUPS, herp_flags
 from sightline.operators.photos import dedup_photos
 from sightline.operators.species_area import species_area_from_cells
+from sightline.sources import fs, versions
 from sightline.sources import tables as tb
-from sightline.sources import versions
+from sightline.sources.lock import exclusive
+from sightline.sources.runs import RunLog
 from sightline.session import scratch_path
 
 ROLLUPS = ("monthly_counts", "quality_grade_counts", "taxon_counts", "observer_counts", "photo_license_counts",
@@ -189,22 +191,28 @@ def write_state_and_rollups(spark: SparkSession, folder: str, state: dict[str, D
 
 def refresh_rollups(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rebuild state and rollups from the live tables of ``warehouse`` and commit them
-    as a new version that keeps the same base tables."""
-    live = versions.current_locations(spark, warehouse)
-    tables = {t: tb.read_location(spark, live[t], t) for t in schemas.CORE_TABLES}
-    token = versions.new_token()
-    folder = versions.version_path(warehouse, token)
-    locations = {t: live[t] for t in schemas.CORE_TABLES}
-    locations.update(write_state_and_rollups(spark, folder, build_state(tables["sightings"], tables["photos"]),
-                                             tables["taxa"], tables["observers"]))
-    versions.commit(spark, warehouse, token, locations)
+    as a new version that keeps everything else of the live one."""
+    with exclusive(spark, warehouse) as confirm:
+        live = versions.current_locations(spark, warehouse)
+        tables = {t: tb.read_location(spark, live[t], t) for t in schemas.CORE_TABLES}
+        token = versions.new_token()
+        folder = versions.version_path(warehouse, token)
+        locations = live | write_state_and_rollups(spark, folder, build_state(tables["sightings"], tables["photos"]),
+                                                   tables["taxa"], tables["observers"])
+        confirm()
+        versions.commit(spark, warehouse, token, locations)
     return rollup_row_counts(spark, locations)
 
 
 def adopt_tables(spark: SparkSession, warehouse: str, path: str) -> None:
-    """Start a warehouse from stored tables in place (no copy).  The first version
-    carries every rollup empty but typed, until the first build replaces them."""
+    """Start a warehouse from stored tables in place (no copy), with their run history.
+    The first version carries every rollup empty but typed, until the first build
+    replaces them."""
     tables = {t: tb.table_path(path, t) for t in schemas.CORE_TABLES}
+    if fs.exists(spark, tb.table_path(path, "import_stats")):
+        tables["import_stats"] = tb.table_path(path, "import_stats")
+    if fs.exists(spark, tb.table_path(path, "import_log")):
+        RunLog(spark, warehouse).adopt(tb.import_log(spark, path))
     empty = {name: df for name, df in empty_rollups(spark).items()}
     versions.publish(spark, warehouse, empty, keep=tables)
 

@@ -16,6 +16,7 @@ from sightline.operators.quality import REPORT_AS_OF, import_health
 from sightline.plans.rollups import ROLLUPS, build_rollups
 from sightline.sources import fs, versions
 from sightline.sources import tables as tb
+from sightline.sources.runs import RunLog
 
 VIEW_TABLES = ("sightings", "photos", "taxa", "observers", "import_log", "import_stats")
 
@@ -31,12 +32,15 @@ def read_named(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def register_views(spark: SparkSession, path: str, warehouse: str | None = None, as_of=REPORT_AS_OF) -> list[str]:
-    """Register the tables of ``path`` (or the live version of ``warehouse``) as views;
-    returns the view names."""
+    """Register the tables of ``path`` (or the live version and run history of ``warehouse``)
+    as views; returns the view names."""
     names = []
+    runs = RunLog(spark, warehouse).read() if warehouse else None
     live = versions.current_locations(spark, warehouse) if warehouse else {}
     for t in VIEW_TABLES:
-        if t in live:
+        if t == "import_log" and runs is not None and not runs.isEmpty():
+            df = runs
+        elif t in live:
             df = tb.read_location(spark, live[t], t)
         elif fs.exists(spark, tb.table_path(path, t)):
             df = tb.read_table(spark, path, t)

@@ -16,7 +16,6 @@ from tests.compare import assert_matches_sql, rows_of, duck_rows
 def test_grid_reports(spark, sf001, duck, r):
     assert_matches_sql(grid.density_grid_job(spark, sf001, r), duck, grid.DENSITY_GRID_SQL.format(r=r))
     assert_matches_sql(grid.grid_summary_job(spark, sf001, r), duck, grid.GRID_SUMMARY_SQL.format(r=r))
-    assert_matches_sql(grid.grid_histogram_job(spark, sf001, r), duck, grid.GRID_HISTOGRAM_SQL.format(r=r))
     assert_matches_sql(grid.cell_areas_job(spark, sf001, r), duck, grid.CELL_AREAS_SQL.format(r=r))
     assert_matches_sql(grid.ranked_hotspots_job(spark, sf001, r), duck, grid.RANKED_HOTSPOTS_SQL.format(r=r, k=50),
                        ordered=True)
@@ -29,6 +28,15 @@ def test_grid_counts_sum_to_located_rows(spark, sf001, duck):
     assert total == want
 
 
+def test_histogram_edges(spark):
+    """One cell for each count, at the edges of the buckets."""
+    counts = (1, 9, 10, 99, 100, 999, 1000, 9999, 10_000, 99_999, 100_000)
+    sightings = spark.createDataFrame([(float(i), n) for i, n in enumerate(counts)], "latitude double, n int") \
+        .selectExpr("latitude", "0D longitude", "explode(sequence(1, n)) one")
+    assert sorted(rows_of(grid.grid_histogram(sightings))) == [
+        (1, "1-9", 2), (2, "10-99", 2), (3, "100-999", 2), (4, "1K-9.9K", 2), (5, "10K-99K", 2), (6, "100K+", 1)]
+
+
 def test_snapping_ties_to_even(spark):
     df = spark.createDataFrame([(0.5,), (1.5,), (2.5,), (-0.4,), (35.55,)], "v double")
     got = [r[0] for r in rows_of(df.select(cell_index(df.v, 1.0)))]

@@ -190,10 +190,14 @@ def test_null_etag_counts_as_changed(spark):
 
 def test_record_run(spark, sf001, duck):
     assert_matches_sql(runs.record_run_job(spark, sf001), duck, runs.RECORD_RUN_SQL)
-    log = _log(spark, ["completed", "running"])
+    log = runs.RunLog(spark, scratch_path(spark, "runlog"))
+    log.adopt(_log(spark, ["completed", "running"]))
     done = runs.RunState(id=2, status="failed", started_at=dt.datetime(2024, 1, 2), error_message="boom")
-    got = {r[0]: r[3] for r in rows_of(runs.apply_state(log, done))}
-    assert got == {1: "completed", 2: "failed"}
+    assert {r[0]: r[3] for r in rows_of(runs.record_run(log, done))} == {1: "completed", 2: "failed"}
+    assert {r[0]: r[3] for r in rows_of(runs.record_run(log, runs.RunState()))} == {1: "completed", 2: "failed", 3: "running"}
+    log.adopt(_log(spark, ["failed"]))  # a history that exists stays
+    again = runs.RunLog(spark, log.folder)
+    assert again.read().count() == 3 and [r.id for r in again.read(adopted=False).orderBy("id").collect()] == [2, 3]
 
 
 def test_run_log_and_versions(spark):

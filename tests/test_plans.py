@@ -8,8 +8,8 @@ import time
 import pytest
 
 from sightline import schemas
-from sightline.operators import counts, grid, groups, photos, species_area
-from sightline.plans import nightly_import, rollups, snapshot_load
+from sightline.operators import counts, grid, groups, photos, quality, species_area
+from sightline.plans import nightly_import, rollups, snapshot_load, views
 from sightline.session import scratch_path
 from sightline.sources import runs, snapshot, versions
 from sightline.sources import tables as tb
@@ -157,17 +157,93 @@ def test_nightly_import_after_a_dead_run(spark, sf0001):
     lines, no_files = tb.snapshot_lines(spark, sf0001), tb.snapshot_files(spark, sf0001).where("false")
     log = runs.RunLog(spark, warehouse)
     log.append(runs.RunState(id=1, started_at=dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)))
-    with exclusive(spark, warehouse + "/_locks"):
+    with exclusive(spark, warehouse) as confirm:
         with pytest.raises(RuntimeError, match="another import"):
             nightly_import.nightly_import(spark, warehouse, lines, no_files)
         assert log.read().first().status == "running"
         time.sleep(0.1)
-        with exclusive(spark, warehouse + "/_locks", lease=0.05):
+        confirm()
+        with exclusive(spark, warehouse, lease=0.05):
             pass  # a file that is older than the lease holds nobody up
+        with pytest.raises(RuntimeError, match="taken over"):
+            confirm()  # a run that only paused can't publish any more
     assert nightly_import.nightly_import(spark, warehouse, lines.where("false"), no_files).first().id == 2
     assert log.read().where("id = 1").first().status == "failed"
 
 
+def clean_lines(spark, path):
+    """The snapshot without rejected segments and lines."""
+    lines = tb.snapshot_lines(spark, path)
+    bad = snapshot.segment_headers(lines).where("not header_ok").select("file_name")
+    return lines.join(bad, "file_name", "left_anti").join(snapshot.quarantine(lines), ["file_name", "line_no"], "left_anti")
+
+
+def test_alerts_see_the_run_that_just_ended(spark, sf0001):
+    warehouse = nightly_import.adopted(spark, sf0001)
+    as_of = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    stored, stats = tb.import_log(spark, sf0001), tb.import_stats(spark, sf0001)
+    before = {r.rule: tuple(r) for r in quality.alert_evaluation(stored, stats, as_of).collect()}
+    dirty, no_files = tb.snapshot_lines(spark, sf0001), tb.snapshot_files(spark, sf0001).where("false")
+    about_data = ("null_taxon", "stale_sightings", "geo_collapse")
+
+    live = versions.current_locations(spark, warehouse)
+    failed = {r.rule: tuple(r) for r in nightly_import.monitored_import(spark, warehouse, dirty, no_files, as_of=as_of).collect()}
+    assert failed["import_failed"][1:] == (1.0, 0.0, "critical", True)
+    assert all(failed[rule] == before[rule] for rule in about_data + ("import_hung", "count_drop"))
+    assert versions.current_locations(spark, warehouse) == live
+
+    done = {r.rule: tuple(r) for r in nightly_import.monitored_import(spark, warehouse, clean_lines(spark, sf0001), no_files, pct=100, as_of=as_of).collect()}
+    assert done["import_failed"][1] == done["import_stale"][1] == 0
+    runs_now, stats_now = nightly_import.history(spark, warehouse)
+    last = runs_now.orderBy(runs_now.id.desc()).first()
+    profile = stats_now.orderBy(stats_now.id.desc()).first()
+    assert (last.status, last.started_at, last.duration_seconds) == ("completed", last.finished_at, 0)
+    assert profile.import_id == last.id and stats_now.count() == stats.count() + 1 and runs_now.count() == stored.count() + 2
+    assert done["null_taxon"][1] == float(profile.null_taxon_pct)
+    assert quality.import_health(runs_now, as_of).first().sightings_count == last.sightings_count
+
+    rollups.refresh_rollups(spark, warehouse)   # keeps the profiles
+    views.register_views(spark, sf0001, warehouse)
+    assert spark.table("import_stats").count() == stats_now.count()
+    assert spark.table("import_health").first().last_import_status == "completed" and spark.table("import_log").count() == runs_now.count()
+    for rule, row in {r.rule: tuple(r) for r in quality.alert_evaluation(*nightly_import.history(spark, warehouse), as_of).collect()}.items():
+        assert row == done[rule]
+
+
+def test_a_skipped_import_changes_no_data_alert(spark, sf0001):
+    warehouse = scratch_path(spark, "wh")
+    as_of = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    files = spark.createDataFrame([(run, "sightings.csv.gz", '"same"', 1, None) for run in (1, 2)], schemas.SNAPSHOT_FILES)
+    runs.RunLog(spark, warehouse).append(runs.RunState(id=1, status="completed", started_at=as_of, finished_at=as_of, sightings_count=3))
+    got = {r.rule: r.value for r in nightly_import.monitored_import(spark, warehouse, tb.snapshot_lines(spark, sf0001), files, as_of=as_of).collect()}
+    assert got == {"import_stale": 0, "import_failed": 0, "count_drop": 0, "import_hung": 0, "null_taxon": None, "stale_sightings": None, "geo_collapse": None}
+    assert [r.status for r in runs.RunLog(spark, warehouse).read().orderBy("id").collect()] == ["completed", "skipped"]
+
+
+def test_recovery_marks_dead_runs_once(spark, sf0001):
+    warehouse = nightly_import.adopted(spark, sf0001)
+    as_of = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    left = versions.version_path(warehouse, versions.new_token())
+    versions.write_version({"sightings": spark.range(3)}, left)
+    stored = {r.id: r for r in tb.import_log(spark, sf0001).collect()}
+    assert any(r.status == "running" for r in stored.values())
+    got = {r.id: r for r in nightly_import.recover_imports(spark, warehouse, as_of).collect()}
+    assert got.keys() == stored.keys()
+    for i, r in stored.items():
+        if r.status != "running":
+            assert got[i] == r
+            continue
+        assert (got[i].status, got[i].started_at, got[i].sightings_count) == ("failed", r.started_at, r.sightings_count)
+        seconds = (got[i].finished_at - r.started_at).total_seconds()
+        assert got[i].duration_seconds == int(seconds + 0.5) and got[i].error_message
+    again = {r.id: r for r in nightly_import.recover_imports(spark, warehouse, as_of + dt.timedelta(days=1)).collect()}
+    assert again == got
+    assert [p.rsplit("/", 1)[-1] for p in versions.unpublished(spark, warehouse)] == [left.rsplit("/", 1)[-1]]
+    assert versions.read_current(spark, warehouse, "sightings").count() > 3
+    with exclusive(spark, warehouse), pytest.raises(RuntimeError, match="another import"):
+        nightly_import.recover_imports(spark, warehouse, as_of)
+
+
 def test_failed_profile_keeps_the_live_version(spark, sf0001, monkeypatch):
     warehouse = scratch_path(spark, "wh")
     rollups.adopt_tables(spark, warehouse, sf0001)
@@ -180,7 +256,7 @@ def test_failed_profile_keeps_the_live_version(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(nightly_import, "profile_record", broken)
     run = nightly_import.nightly_import(spark, warehouse, lines.join(bad, "file_name", "left_anti"),
-                                        tb.snapshot_files(spark, sf0001).where("false")).first()
+                                        tb.snapshot_files(spark, sf0001).where("false"), pct=100).first()
     assert run.status == "failed" and "profile failed" in run.error_message
     assert versions.current_locations(spark, warehouse) == before
 

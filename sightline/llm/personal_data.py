@@ -9,6 +9,8 @@ expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,28 +26,79 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-# Any word with a digit or an @, without closing punctuation.
-IDENTIFIER = r"(?<![^\s])[^\s0-9@]*+[0-9@](?:[^\s]*[0-9A-Za-z])?"
-CONTEXT = r"([^\s]+\s+[^\s]+)\s+$"   # the two words before
+# Any word with a digit or an @, without closing punctuation, and groups of digits after it.
+IDENTIFIER = r"(?<![^\s])[^\s0-9@]*+[0-9@](?:[^\s]*[0-9A-Za-z])?(?:\x20[0-9]++)*+"
+# The two words before on the same line, or the only one there.  The search starts at the
+# end of the text and takes up words only at their beginning, so long ones take linear time.
+CONTEXTS = (r"^[\s\S]*(?<!\S)(\S++[^\S\n]++\S++)[^\S\n]++$", r"^[\s\S]*(?<!\S)(\S++)[^\S\n]++$")
 ROUNDS = 3
 LEAST_SEEDS = 3          # different seeds that a pattern must precede
 CONFIDENCE = 0.8
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed a single time however often use names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def sums_from(numbers: Column, start: Column) -> Column:
+    """start plus the sum of each number and those before it."""
+    none = F.struct(start.alias("sum"), F.array().cast("array<int>").alias("all"))
+
+    def add(done: Column, number: Column) -> Column:
+        return F.struct((done["sum"] + number).alias("sum"), F.array_append(done["all"], done["sum"] + number).alias("all"))
+
+    return F.aggregate(numbers, none, add, lambda done: done["all"])
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum of each number of a list that isn't empty and those before it.
+
+    Adding to an array copies it, so sums are made in parts of about the square root of
+    the length.
+    """
+    def from_parts(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda done, n: done + n))
+        starts = F.concat(F.array(F.lit(0)), sums_from(totals, F.lit(0)))
+        return F.flatten(F.zip_with(parts, F.slice(starts, F.lit(1), F.size(parts)), sums_from))
+
+    return once(once(numbers, parts_of), from_parts)
+
+
+def parts_of(items: Column) -> Column:
+    """A list that isn't empty in parts of about the square root of its length."""
+    width = F.ceil(F.sqrt(F.size(items))).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.size(items), width), lambda at: F.slice(items, at, width))
+
+
+def span_parts(spans: Column) -> Column:
+    """Sorted spans in parts, each with its first start and last end."""
+    parts = F.transform(parts_of(spans), lambda part: F.named_struct(
+        F.lit("start"), F.get(part, F.lit(0))["start"], F.lit("end"), F.array_max(F.transform(part, lambda s: s["end"])), F.lit("spans"), part))
+    return F.when(F.size(spans) > 0, parts)
+
+
+def first_over(parts: Column, word: Column) -> Column:
+    """The first span that shares characters with a word; only parts around it are searched."""
+    def over(s: Column) -> Column:
+        return (s["start"] < word["end"]) & (s["end"] > word["start"])
+
+    return F.get(F.filter(F.flatten(F.transform(F.filter(parts, over), lambda part: part["spans"])), over), F.lit(0))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches as an array of (start, end, value, before); before is the text since
     the last match.  Offsets count characters, end is exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    zipped = F.zip_with(found, F.slice(F.split(text, pattern), F.lit(1), F.size(found)), lambda value, before: F.struct(value.alias("value"), before.alias("before")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("all"))
+    def pair(found: Column) -> Column:
+        before = F.slice(F.split(text, pattern), F.lit(1), F.size(found))
+        return F.zip_with(found, before, lambda value, before: F.struct(value.alias("value"), before.alias("before")))
 
-    def add(done: Column, one: Column) -> Column:
-        begin = done["at"] + F.length(one["before"])
-        end = begin + F.length(one["value"])
-        row = F.struct(begin.alias("start"), end.alias("end"), one["value"].alias("value"), one["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["all"], F.array(row)).alias("all"))
+    def place(pairs: Column) -> Column:
+        ends = running_sums(F.transform(pairs, lambda p: F.length(p["before"]) + F.length(p["value"])))
+        rows = F.zip_with(pairs, ends, lambda p, end: F.struct((end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value"), p["before"].alias("before")))
+        return F.when(F.size(pairs) > 0, rows).otherwise(F.array().cast("array<struct<start:int,end:int,value:string,before:string>>"))
 
-    return F.when(F.size(found) > 0, F.aggregate(zipped, start, add, lambda done: done["all"])).otherwise(start["all"])
+    return once(once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), pair), place)
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -100,6 +153,12 @@ def reliable_patterns(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return trusted.where(F.col("trust") >= CONFIDENCE).select("context", "kind")
 
 
+def context(before: Column) -> Column:
+    """The words right before an identifier; empty without any on its line."""
+    two, one = (F.lower(F.regexp_extract(before, pattern, 1)) for pattern in CONTEXTS)
+    return once(two, lambda words: F.when(words != "", words).otherwise(one))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """doc_id, base and spans of docs (doc_id, text): arrays of (start, kind, end).
 
@@ -112,11 +171,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("mark"), text.alias("text"), marked.alias("marked"))
     base = F.when(F.col("marked"), base_spans(F.col("text"))).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int>>"))
     words = F.transform(F.when(F.col("marked"), matches(F.col("text"), IDENTIFIER)), lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), F.lower(F.regexp_extract(m["before"], CONTEXT, 1)).alias("context")))
+        m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), context(m["before"]).alias("context")))
     found = saved(rows.select("doc_id", "mark", base.alias("base"), words.alias("words")), "personal")
-    one = found.select("doc_id", "mark", "base", F.explode("words").alias("word")).where(F.col("word.context") != "")
-    over = F.filter("base", lambda s: (s["start"] < F.col("word.end")) & (s["end"] > F.col("word.start")))
-    seen = one.select("doc_id", "mark", "word.*", F.get(over, F.lit(0))["kind"].alias("kind"))
+    # Each identifier gets the kind of the span it lies in while still in its document's
+    # row, as rows made from it would all carry a copy of the spans.
+    known = once(span_parts(F.col("base")), lambda parts: F.transform(F.filter("words", lambda word: word["context"] != ""), lambda word: F.named_struct(
+        F.lit("start"), word["start"], F.lit("end"), word["end"], F.lit("value"), word["value"], F.lit("context"), word["context"],
+        F.lit("kind"), first_over(parts, word)["kind"])))
+    seen = found.select("doc_id", "mark", F.explode(known).alias("word")).select("doc_id", "mark", "word.*")
     patterns = reliable_patterns(seen.select("context", "value", "kind")).withColumnRenamed("kind", "induced")
     more = seen.where(F.col("kind").isNull()).join(patterns, "context")
     more = more.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("start", F.col("induced").alias("kind"), "end")).alias("more"))

@@ -74,3 +74,19 @@ def test_words_before_reveal_other_identifiers(make_docs):
     docs = [(i, f"Please write to: user{i}@mail{i}.org today") for i in range(20)] + [(50, "Please write to: user77(at)mail now"), (51, "in room no 12 b")]
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(make_docs(docs)).collect()}
     assert got[50] == [(17, 0, 31)] and got[51] == []
+
+
+def test_contexts_are_words_of_the_same_line(make_docs):
+    # Made-up contact blocks; the last holds a number that is no full one.
+    docs = [(i, f"Ask us anything\nPhone: +49 30 1234{i:03}\nE-mail: u{i}@m{i}.org") for i in range(20)]
+    docs += [(50, "Anyone there\nPhone: 030 123 4567 now"), (51, "Phone:\n030 123 4567")]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(make_docs(docs)).collect()}
+    assert got[50] == [(20, 3, 32)] and got[51] == []
+
+
+def test_very_long_texts_take_linear_time(make_docs):
+    """Made-up texts that took time by the square of their length: each would run for hours."""
+    texts = ["x" * 1_000_000 + " 12", " ".join(map(str, range(100_000))), " ".join(f"host {i % 250}.1.1.1" for i in range(10_000)), "aGVs/" * 200_000 + "1@"]
+    got = {r.doc_id: r.base for r in personal_data.find_personal_data(make_docs(list(enumerate(texts)))).collect()}
+    assert [len(got[i]) for i in range(4)] == [0, 0, 10_000, 0]
+    assert tuple(got[2][-1]) == (len(texts[2]) - len("249.1.1.1"), 1, len(texts[2]))

@@ -204,7 +204,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # whose windows are then compared one by one.
     unsettled = shared.where("several").drop("first", "several")
     first = unsettled.groupBy("anchor", "context").agg(F.min("doc").alias("first"))
-    unsettled = unsettled.join(first, ["anchor", "context"]).select("doc", "place", (~later).alias("open"))
+    unsettled = unsettled.join(saved(first, "contexts"), ["anchor", "context"]).select("doc", "place", (~later).alias("open"))
     row = F.shiftright("place", 37).alias("row")
     found = settled.unionAll(unsettled).groupBy("doc", row).agg(
         F.collect_list(F.when(~F.col("open"), F.col("place"))).alias("removed"), F.collect_list(F.when(F.col("open"), F.col("place"))).alias("open"))

@@ -105,7 +105,9 @@ def near_words(words: DataFrame) -> DataFrame:
         pairs = near_pairs(rows["word"].to_pylist(), rows["asking_max"].to_pylist())
         return pa.table([pa.array(side, pa.string()) for side in pairs], ["word", "near"])
 
-    pairs = tasks.select("task", "word", "asking").groupBy("task").applyInArrow(compare, "word string, near string")
+    # As many partitions as tasks: each takes long for its few bytes, so they mustn't be merged.
+    tasks = tasks.select("task", "word", "asking").repartition(4 * words.count() // TASK_WORDS + 1, "task")
+    pairs = tasks.groupBy("task").applyInArrow(compare, "word string, near string")
     return pairs.unionAll(pairs.select("near", "word")).distinct()
 
 

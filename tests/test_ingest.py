@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import gzip
 import re
 from decimal import Decimal, InvalidOperation
 
@@ -144,6 +145,32 @@ def test_bad_header_and_quote_kept(spark):
     assert len(reasons) == 3
 
 
+def test_files_with_malformed_lines(spark, scratch):
+    """Made-up upstream files: each bad line is reported with its place, and none is mended."""
+    texts = {"observers-1.csv.gz": ["observer_id\tlogin\tname", "1\tann\tAnn", "bad\tbob\tBob", "3\tshort", '4\t"eve\tEve\r', "5\tf\tF\textra", "6\t\t"],
+             "observers-2.csv.gz": ["login\tname", "7\tg\tG"]}
+    for name, lines in texts.items():
+        with gzip.open(f"{scratch}/{name}", "wt", newline="") as out:
+            out.write("\n".join(lines) + "\n")
+    rows, bad = snapshot.read_snapshot_files(spark, scratch, "observers")
+    assert sorted(rows_of(rows), key=str) == [(1, "ann", "Ann"), (4, '"eve', "Eve"), (6, None, None)]
+    assert sorted(rows_of(bad)) == [
+        ("observers-1.csv.gz", 3, "bad value in observer_id"), ("observers-1.csv.gz", 4, "expected 3 fields, found 2"),
+        ("observers-1.csv.gz", 6, "expected 3 fields, found 4"), ("observers-2.csv.gz", 2, "segment header rejected")]
+
+
+def test_lines_are_not_gathered_by_file(spark, sf0001):
+    """With broadcasts off, no shuffle brings all lines of a file together."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = snapshot.classify(tb.snapshot_lines(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    data = [line for line in plan.splitlines() if "hashpartitioning(file_name" in line]
+    assert data and all("block" in line or "table_name" in line for line in data)
+
+
 def test_row_drop_guard(spark, sf001, duck):
     assert_matches_sql(changes.row_drop_guard_job(spark, sf001), duck, changes.ROW_DROP_GUARD_SQL.format(pct=50))
     lines = spark.createDataFrame([(i, "sightings-1.csv.gz", i, "x") for i in range(1, 51)], schemas.SNAPSHOT_LINES)

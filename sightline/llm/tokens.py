@@ -30,7 +30,7 @@ from sightline.session import scratch_path
 
 END_ID = 0
 SAMPLE_DOCUMENTS = 600       # the dictionary is trained on so many documents at most,
-SAMPLE_CHARACTERS = 8_000    # none longer than this
+SAMPLE_CHARACTERS = 8_000    # and on so many characters of each
 DICTIONARY_BYTES = 64_000
 BLOCK_BYTES = 4_000_000
 CACHED_PIECES = 1_000_000
@@ -110,13 +110,16 @@ def encoder(path: str) -> PieceEncoder:
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
-    """A zstandard dictionary from at most SAMPLE_DOCUMENTS short documents; empty
-    when they hold too little text for one."""
+    """A zstandard dictionary from SAMPLE_DOCUMENTS documents at most, up to SAMPLE_CHARACTERS
+    of each; empty when they hold too little text for one."""
     # Few rows beyond the sample pass the first filter, so no task sends a sample of its own.
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52))
     share = min(1.0, 4 * SAMPLE_DOCUMENTS / max(1, docs.count()))
-    short = docs.where(place < int(share * (1 << 52))).where((F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARACTERS))
-    sample = short.select("text").orderBy(place, "text").limit(SAMPLE_DOCUMENTS)
+    # Of a long text, a piece from anywhere in it.
+    begin = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1) + 1
+    piece = F.substring(F.col("text"), begin.cast("int"), F.lit(SAMPLE_CHARACTERS))
+    few = docs.where(place < int(share * (1 << 52))).where(F.length("text") > 0)
+    sample = few.select(place.alias("place"), piece.alias("text")).orderBy("place", "text").limit(SAMPLE_DOCUMENTS)
     texts = pa.array([r.text for r in sample.collect()], pa.string())
     ids, counts = encoder(tokenizer).encode(texts)
     ids = ids.astype(f"<u{encoder(tokenizer).id_bytes}")

@@ -144,6 +144,11 @@ def test_token_files_hold_what_the_library_encodes(spark, make_docs):
     assert tokens.encode_documents(make_docs(docs).limit(0), TOKENIZER).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
+def test_long_texts_alone_train_a_dictionary(make_docs):
+    assert tokens.train_dictionary(make_docs([(i, sentence(i, 6000)) for i in range(40)]), TOKENIZER)
+
+
 def test_single_document_access(spark, make_docs):
     if not os.path.exists(TOKENIZER):
         pytest.skip("needs a tokenizer file")

@@ -20,7 +20,8 @@ from sightline.llm.store import saved
 # A turn reads "### role: text</turn>" and a line break.  Inside roles and texts a
 # backslash goes before every control string and every backslash.
 CONTROL = re.compile(r"\\|###|</turn>")
-TURN = re.compile(r"### ((?:[^\\:]|\\.)*): ((?:[^\\<]|\\.|<(?!/turn>))*)</turn>\n", re.DOTALL)
+# Possessive, so that the search keeps no way back for every character of a long turn.
+TURN = re.compile(r"### ((?:[^\\:]++|\\.)*+): ((?:[^\\<]++|\\.|<(?!/turn>))*+)</turn>\n", re.DOTALL)
 
 
 def escape(text: str) -> str:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 
 import numpy as np
 
@@ -51,6 +53,14 @@ def test_formatting_is_reversible():
     assert [chat.unescape(formatted[a:b]) for a, b in zip(mask[::2], mask[1::2])] == texts
 
 
+def test_long_turns_need_little_memory():
+    code = ("import resource; from sightline.llm.chat import format_turns, parse_turns; turns = [('user', '<a\\\\ ' * 4_000_000)];"
+            "text = format_turns(turns)[0]; before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss; assert parse_turns(text) == turns;"
+            "print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before)")
+    grown = int(subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout)
+    assert grown < 400_000  # kilobytes, for a turn of 20 million characters
+
+
 # Made-up addresses and numbers.
 PERSONAL = ["a.b@c.de, x@y.z_q@r.st", "1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.4", "4111 1111 1111 1111 and 4111-1111-1111-1112", "+1 (555) 010-9999) +12 3",
             "é@b.c ü a@b.c", "", None, "a@b@c.d", "+++1 222 333 444 555 ", "@" * 50, "1" * 5000, "a@b." + "c." * 3000 + "d"]

@@ -96,7 +96,7 @@ def _run(spark, warehouse, lines, files, prior, pct, run_id, started, clock, con
                                       f"{guard['min_allowed']} (previous {guard['previous_count']})")
         live = versions.current_locations(spark, warehouse)
         stats = stored_profiles(spark, warehouse)
-        locations = write_snapshot(spark, warehouse, lines, incremental_from=live or None, confirm=confirm,
+        locations = write_snapshot(spark, warehouse, lines, incremental_from=live if rp.has_state(live) else None, confirm=confirm,
                                    import_stats=lambda sightings: with_profile(stats, sightings, run_id))
         counts = {r["table_name"]: int(r["rows_loaded"])
                   for r in spark.read.parquet(locations["load_summary"]).collect()}

@@ -3,17 +3,16 @@
 Every published rollup is derived from *additive state*: counts keyed by
 month, grade, taxon, observer, license, or (cell, grade, taxon) at 1°, 0.5°
 and 0.1°.  The seven sighting sets are one ``GROUPING SETS`` aggregate (one
-scan, one shuffle; ``gid`` tells the sets apart), stored as one table.
+scan, one shuffle; ``gid`` tells the sets apart), stored as one table that is
+partitioned by ``gid``, so that a rollup reads its own set only.
 Counts add and subtract, so:
 
 * a full refresh aggregates the tables once into state, writes it, then
   derives the ten rollups from the written state plus the (small) taxonomy
   and observer tables;
-* an incremental refresh aggregates only the *net change* between the live
-  and the incoming tables (rows whose multiplicity differs), adds it to the
-  saved state, drops zero counts and derives the rollups again.  Name, rank
-  and group membership come from the merged taxonomy at derivation time, so
-  a renamed or moved taxon is reflected without touching sightings.
+* an incremental refresh (``rollup_updates``) aggregates only the rows of
+  changed keys, adds them to the saved state, and derives again only what they
+  touch.
 
 State and rollups are written into one new version folder and committed in
 one step, so readers never see a mix of old and new rollups.
@@ -28,7 +27,7 @@ from sightline import schemas
 from sightline.functions.geo import cell_index
 from sightline.functions.taxonomy import DEFAULT_GROUPS, herp_flags
 from sightline.operators.photos import dedup_photos
-from sightline.operators.species_area import species_area_from_cells
+from sightline.operators.species_area import BASE_RESOLUTION, species_area_from_cells
 from sightline.sources import fs, versions
 from sightline.sources import tables as tb
 from sightline.sources.lock import exclusive
@@ -39,6 +38,9 @@ ROLLUPS = ("monthly_counts", "quality_grade_counts", "taxon_counts", "observer_c
            "rank_counts", "density_grid", "group_density_grid", "cell_species_sets", "species_area")
 # State as stored: all sighting sets in one grouping-sets table, plus licenses.
 STORED_STATE = ("state_sightings", "state_license")
+STATE_SCHEMA = ("month date, quality_grade string, taxon_id bigint, observer_id bigint, c1x bigint, c1y bigint, c05x bigint, "
+                "c05y bigint, c01x bigint, c01y bigint, gid bigint, n bigint")
+GROUP_RESOLUTION = 0.5
 GROUP_NAMES = tuple(label.lower() for label, _ in DEFAULT_GROUPS)
 
 
@@ -58,11 +60,18 @@ SIGHTING_SETS = (
     ("state_cell05", ("c05x", "c05y", "quality_grade", "taxon_id"), ("c05x", "taxon_id")),
     ("state_cell01", ("c01x", "c01y", "quality_grade", "taxon_id"), ("c01x", "taxon_id")),
 )
+# What each rollup is derived from.
+SOURCES = {
+    "monthly_counts": {"state_month"}, "quality_grade_counts": {"state_grade"}, "taxon_counts": {"state_taxon", "taxa"},
+    "observer_counts": {"state_observer", "observers"}, "photo_license_counts": {"state_license"},
+    "rank_counts": {"state_taxon", "taxa"}, "density_grid": {"state_cell1"}, "group_density_grid": {"state_cell05", "taxa"},
+    "cell_species_sets": {"state_cell01", "taxa"}, "species_area": {"state_cell01", "taxa"},
+}
 _SET_COLUMNS = ("month", "quality_grade", "taxon_id", "observer_id", "c1x", "c1y", "c05x", "c05y", "c01x", "c01y")
 _RENAME = {"c1x": "cell_x", "c1y": "cell_y", "c05x": "cell_x", "c05y": "cell_y", "c01x": "cell_x", "c01y": "cell_y"}
 
 
-def _grouping_id(keys) -> int:
+def grouping_id(keys) -> int:
     """Spark's grouping_id for a set: one bit per grouping column, set when it is aggregated away."""
     gid = 0
     for col in _SET_COLUMNS:
@@ -93,7 +102,7 @@ def split_sighting_state(combined: DataFrame) -> dict[str, DataFrame]:
     """The state tables of a combined grouping-sets aggregate."""
     out = {}
     for name, keys, required in SIGHTING_SETS:
-        cond = F.col("gid") == F.lit(_grouping_id(keys))
+        cond = F.col("gid") == F.lit(grouping_id(keys))
         for c in required:
             cond = cond & F.col(c).isNotNull()
         out[name] = combined.where(cond).select(*[F.col(k).alias(_RENAME.get(k, k)) for k in keys], "n")
@@ -118,12 +127,39 @@ def split_state(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+def has_state(locations: dict[str, str]) -> bool:
+    """Whether a version's rollups were built, and with them the state to update them from."""
+    return all(name in locations for name in STORED_STATE)
+
+
+def read_sighting_state(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(location)
+
+
 def read_state(spark: SparkSession, locations: dict[str, str]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(locations[name]) for name in STORED_STATE}
+    return {"state_sightings": read_sighting_state(spark, locations["state_sightings"]),
+            "state_license": spark.read.parquet(locations["state_license"])}
+
+
+def write_state(state: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    return versions.write_version(state, folder, partitioned={"state_sightings": "gid"})
+
+
+def in_cells(rows: DataFrame, cells: DataFrame | None, scale: float, how: str = "left_semi") -> DataFrame:
+    """rows (cell_x, cell_y, ...) in the given cells (scale_deg, cell_x, cell_y), or in
+    none of them with how="left_anti"; all rows without cells."""
+    if cells is None:
+        return rows
+    return rows.join(cells.where(F.col("scale_deg") == scale).select("cell_x", "cell_y"), ["cell_x", "cell_y"], how)
+
 
+def publish_from_state(stored: dict[str, DataFrame], taxa: DataFrame, observers: DataFrame,
+                       cells: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The ten rollups, each with exactly the columns of its report (from stored state).
 
-def publish_from_state(stored: dict[str, DataFrame], taxa: DataFrame, observers: DataFrame) -> dict[str, DataFrame]:
-    """The ten rollups, each with exactly the columns of its report (from stored state)."""
+    With cells (scale_deg, cell_x, cell_y), the rollups of species and groups by cell
+    cover these only.
+    """
     state = split_state(stored)
     t = taxa.select("taxon_id", "name", "rank")
     herps = herp_flags(taxa)
@@ -131,11 +167,11 @@ def publish_from_state(stored: dict[str, DataFrame], taxa: DataFrame, observers:
         "taxon_id", "name", "rank", F.col("n").alias("sighting_count"))
     species_base = state["state_cell01"].join(herps.where(F.col("rank") == "species").drop("rank", "name"), "taxon_id")
     names = [g for g in GROUP_NAMES]
-    cell_sets = species_base.groupBy("cell_x", "cell_y", "quality_grade").agg(
+    cell_sets = in_cells(species_base, cells, BASE_RESOLUTION).groupBy("cell_x", "cell_y", "quality_grade").agg(
         F.sort_array(F.collect_list("taxon_id")).alias("taxon_ids"),
         *[F.sort_array(F.collect_list(F.when(F.col("in_" + n), F.col("taxon_id")))).alias(f"{n}_taxa") for n in names],
         F.sum("n").cast("bigint").alias("sighting_count"))
-    g05 = state["state_cell05"].join(herps.select("taxon_id"), "taxon_id", "left_semi") \
+    g05 = in_cells(state["state_cell05"], cells, GROUP_RESOLUTION).join(herps.select("taxon_id"), "taxon_id", "left_semi") \
         .groupBy("cell_x", "cell_y", "quality_grade").agg(F.sum("n").cast("bigint").alias("sighting_count"))
     return {
         "monthly_counts": state["state_month"].select("month", F.col("n").alias("sighting_count")),
@@ -153,7 +189,7 @@ def publish_from_state(stored: dict[str, DataFrame], taxa: DataFrame, observers:
                                          (F.col("cell_x") * F.lit(0.5)).alias("longitude"), "quality_grade",
                                          "sighting_count"),
         "cell_species_sets": cell_sets,
-        "species_area": species_area_from_cells(species_base),
+        "species_area": species_area_from_cells(species_base, cells=cells),
     }
 
 
@@ -184,7 +220,7 @@ def write_state_and_rollups(spark: SparkSession, folder: str, state: dict[str, D
                             observers: DataFrame) -> dict[str, str]:
     """Write stored state, then derive and write the rollups from the written state
     (the expensive aggregate runs once; lineage restarts at the written files)."""
-    locations = versions.write_version(state, folder)
+    locations = write_state(state, folder)
     locations.update(versions.write_version(publish_from_state(read_state(spark, locations), taxa, observers), folder))
     return locations
 
@@ -223,32 +259,3 @@ def refresh_rollups_job(spark: SparkSession, path: str, warehouse: str | None =
     if not versions.current_locations(spark, warehouse):
         adopt_tables(spark, warehouse, path)
     return refresh_rollups(spark, warehouse)
-
-
-# ------------------------------------------------------------------ incremental
-
-def net_changes(live: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows whose multiplicity differs between two versions of a table, with the signed
-    difference ``_w`` (new count minus live count).  NULLs compare equal, as in grouping."""
-    cols = live.columns
-    signed = live.select(*cols, F.lit(-1).alias("_s")).unionByName(new.select(*cols, F.lit(1).alias("_s")))
-    return signed.groupBy(*cols).agg(F.sum("_s").alias("_w")).where(F.col("_w") != 0)
-
-
-def add_counts(old: DataFrame, delta: DataFrame) -> DataFrame:
-    """Sum two count tables with the same key columns (NULL keys group together); zero counts drop."""
-    keys = [c for c in old.columns if c != "n"]
-    both = old.select(*keys, "n").unionByName(delta.select(*keys, "n"))
-    return both.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
-
-
-def incremental_state(state: dict[str, DataFrame], live: dict[str, DataFrame],
-                      new: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Stored state brought up to date with the net change from ``live`` to ``new`` tables.
-
-    The change is aggregated with the same grouping sets as the state itself, so
-    state and change add up set by set (``gid`` is part of the key)."""
-    d_sight = net_changes(live["sightings"], new["sightings"])
-    d_photo = net_changes(dedup_photos(live["photos"]), dedup_photos(new["photos"]))
-    return {"state_sightings": add_counts(state["state_sightings"], combined_sighting_state(d_sight, weight="_w")),
-            "state_license": add_counts(state["state_license"], state_from_photos(d_photo, weight="_w"))}

@@ -61,9 +61,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf001):
     assert set(got) == set(rollups.ROLLUPS)
     # Same steps by hand, then compare every rollup with a full build over the merged tables.
     rollups.adopt_tables(spark, warehouse, sf001)
-    live = versions.current_locations(spark, warehouse)
-    t = _tables(spark, sf001)
-    versions.publish(spark, warehouse, rollups.build_state(t["sightings"], t["photos"]), keep=live)
+    rollups.refresh_rollups(spark, warehouse)
     lines = tb.snapshot_lines(spark, sf001)
     locs = snapshot_load.write_snapshot(spark, warehouse, lines, incremental_from=versions.current_locations(spark, warehouse))
     merged = snapshot.load_tables(lines)

@@ -50,19 +50,38 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return sizes.select("source", "source_size", target.alias("target"))
 
 
-def sampling_rank(seed: int) -> Column:
-    """The documents' order in the sample, between 0 and 1, the same in every run.
+def random_number(seed: int) -> Column:
+    """A document's random number, between 0 and 1, the same in every run."""
+    return (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
-    Inclusion odds fall with the square root of the size: the same words then come
-    from more documents.  q / (1 + q) keeps the order of the quotient q of the odds.
+
+def inclusion_levels(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """(source, level) such that inclusion probabilities of min(1, level / sqrt(size))
+    let a sample of each source expect just its missing words.
+
+    Short documents are likelier: the same words then come from more documents.  The
+    sums run over the distinct sizes of a source, never over its documents.
     """
-    random = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    quotient = random / (1 - random) * F.sqrt(F.greatest("size", F.lit(1)).cast("double"))
-    return quotient / (1 + quotient)
+    sizes = match(sized.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), plan)
+    upwards = Window.partitionBy("source").orderBy("size")
+    # Level if all shorter documents are certain; right from the first that isn't certain itself.
+    certain = F.sum(F.col("size") * F.col("n")).over(upwards) - F.col("size") * F.col("n")
+    roots = F.sum(F.sqrt("size") * F.col("n")).over(Window.partitionBy("source").orderBy(F.desc("size")))
+    levels = sizes.select("source", "size", ((F.col("missing") - certain) / roots).alias("level"))
+    return levels.where(F.col("level") <= F.sqrt("size") * (1 + 1e-9)).groupBy("source").agg(F.min_by("level", "size").alias("level"))
+
+
+def ranked(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """rows (source, size, random) with the plan of their source and their ``rank`` in its
+    sample: the odds of the random number divided by the inclusion odds, q, as q / (1 + q).
+    Certain documents rank 0."""
+    included = F.least(F.lit(1.0), F.col("level") / F.sqrt(F.greatest("size", F.lit(1)).cast("double")))
+    out = F.col("random") * (1 - included)
+    return match(rows, plan).withColumn("rank", out / (out + (1 - F.col("random")) * included))
 
 
 def plan_mix(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """How to take each source from sized (source, size, rank): ``whole`` copies of
+    """How to take each source from sized (source, size, random): ``whole`` copies of
     every document, one more of those ranked below ``cut``, and one more of the few
     documents ranked ``extras``, whose sizes come closest to what is still missing.
 
@@ -73,27 +92,30 @@ def plan_mix(sized: DataFrame, targets: DataFrame) -> DataFrame:
     plan = targets.select("source", "source_size", "target", whole.alias("whole"),
                           (F.col("target") - whole * F.col("source_size")).alias("missing"), F.lit(0.0).alias("cut"),
                           F.array().cast("array<double>").alias("extras"))
+    levels = inclusion_levels(sized, plan).alias("l")
+    plan = saved(plan.alias("p").join(levels, F.col("p.source").eqNullSafe(F.col("l.source")), "left")
+                 .select("p.*", F.coalesce("level", F.lit(0.0)).alias("level")))
     width = 1.0
     for _ in range(LEVELS):
         inside = (F.col("rank") >= F.col("cut")) & (F.col("rank") < F.col("cut") + width)
         width /= BUCKETS
         bucket = F.least(F.floor((F.col("rank") - F.col("cut")) / width), F.lit(BUCKETS - 1))
-        sums = (match(sized, plan).where(inside).groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words")))
+        sums = (ranked(sized, plan).where(inside).groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words")))
         upto = F.sum("words").over(Window.partitionBy("source").orderBy("bucket"))
         sums = match(sums.withColumn("upto", upto), plan).where(F.col("upto") <= F.col("missing"))
         # The ranges before the first that holds too much are taken whole.
         taken = sums.groupBy("source").agg(F.max("upto").alias("taken"), F.max("bucket").alias("last"))
         joined = plan.alias("p").join(taken.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")), "left")
-        plan = saved(joined.select("p.source", "source_size", "target", "whole",
+        plan = saved(joined.select("p.source", "source_size", "target", "whole", "level",
                                    (F.col("missing") - F.coalesce("taken", F.lit(0))).alias("missing"),
                                    (F.col("cut") + F.coalesce(F.col("last") + 1, F.lit(0)) * width).alias("cut"), "extras"))
     gap = F.abs(F.col("size") - F.col("missing"))
     left = (F.col("rank") >= F.col("cut")) & ~F.array_contains("extras", F.col("rank")) & (gap < F.col("missing"))
     for _ in range(EXTRAS):
-        closest = (match(sized, plan).where(left).groupBy("source")
+        closest = (ranked(sized, plan).where(left).groupBy("source")
                    .agg(F.min_by(F.struct("rank", "size"), F.struct(gap, "rank")).alias("next")))
         joined = plan.alias("p").join(closest.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left")
-        plan = saved(joined.select("p.source", "source_size", "target", "whole",
+        plan = saved(joined.select("p.source", "source_size", "target", "whole", "level",
                                    (F.col("missing") - F.coalesce("next.size", F.lit(0))).alias("missing"), "cut",
                                    F.when(F.col("next").isNull(), F.col("extras"))
                                    .otherwise(F.concat("extras", F.array("next.rank"))).alias("extras")))
@@ -119,11 +141,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     rows rank alike, so they are taken or left together.  Without documents the
     result is empty.  Columns of docs named like those of the result are replaced.
     """
-    columns = [c for c in docs.columns if c not in ("size", "rank", "source_size", "target", "copies", "whole", "cut", "extras")]
-    sized = docs.select(*columns).withColumn("size", word_count()).withColumn("rank", sampling_rank(seed))
-    slim = saved(sized.select("source", "size", "rank"))
+    columns = [c for c in docs.columns if c not in ("size", "random", "rank", "source_size", "target", "copies", "whole", "level", "cut", "extras")]
+    sized = docs.select(*columns).withColumn("size", word_count()).withColumn("random", random_number(seed))
+    slim = saved(sized.select("source", "size", "random"))
     targets = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_copies)
-    return match(sized, plan_mix(slim, targets)).select(*columns, "size", "source_size", "target", copies().alias("copies"))
+    return ranked(sized, plan_mix(slim, targets)).select(*columns, "size", "source_size", "target", copies().alias("copies"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

@@ -159,6 +159,18 @@ def test_single_document_access(spark, make_docs):
     assert doc == 50 and Tokenizer.from_file(TOKENIZER).decode(ids[:-1].tolist()) == sentence(50, 80)
 
 
+def test_inclusion_probabilities_expect_the_missing_words(spark):
+    """Also where short documents are certain, all are, or nothing is missing."""
+    sizes = {"even": [5, 5, 80, 300, 300], "certain": [1, 2, 2, 900, 1000], "all": [3, 4], "none": [7, 9], None: [0, 40, 50]}
+    missing = {"even": 100.0, "certain": 1200.0, "all": 7.0, "none": 0.0, None: 45.0}
+    rows = spark.createDataFrame([(s, n) for s, own in sizes.items() for n in own], "source string, size bigint")
+    plan = spark.createDataFrame(list(missing.items()), "source string, missing double")
+    levels = {r.source: r.level for r in mixing.inclusion_levels(rows, plan).collect()}
+    for source, own in sizes.items():
+        expected = sum(min(1.0, levels[source] / n ** 0.5) * n for n in own if n)
+        assert expected == pytest.approx(missing[source])
+
+
 def test_mix_meets_targets(make_docs):
     docs = [(i, sentence(i, 5 + i * 7 % 90)) for i in range(1, 400)] + ODD
     rows = mixing.mix(make_docs(docs)).collect()

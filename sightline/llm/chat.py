@@ -83,11 +83,17 @@ def format_conversations(messages: DataFrame, best: int = 1) -> DataFrame:
     messages has conv_id, id, parent_id, role, text and score; null roles and texts
     are empty, null scores 0.  Equal scores rank by leaf.
     """
-    rows = messages.select(F.col("conv_id").alias("conv"), F.col("id").alias("own"), F.coalesce("role", F.lit("")).alias("role"),
-                           F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
-    whole = branches(messages).join(rows, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("id") == F.col("own")))
-    turns = whole.groupBy("conv_id", "leaf").agg(F.avg("score").alias("score"), F.sort_array(F.collect_list(F.struct((-F.col("up")).alias("at"), "role", "text"))).alias("turns"))
+    paths = saved(branches(messages), "paths")
+    own = F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("id") == F.col("own"))
+    keys = F.col("conv_id").alias("conv"), F.col("id").alias("own")
+    # Branches are ranked by scores alone; texts go only to those chosen.
+    scores = paths.join(messages.select(*keys, F.coalesce("score", F.lit(0.0)).alias("score")), own).groupBy("conv_id", "leaf").agg(F.avg("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "leaf"))
+    chosen = scores.withColumn("rank", rank).where(F.col("rank") <= best).select("conv_id", "leaf")
+    same = F.col("p.conv_id").eqNullSafe(F.col("c.conv_id")) & (F.col("p.leaf") == F.col("c.leaf"))
+    texts = messages.select(*keys, F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    whole = paths.alias("p").join(chosen.alias("c"), same, "left_semi").join(texts, own)
+    turns = whole.groupBy("conv_id", "leaf").agg(F.sort_array(F.collect_list(F.struct((-F.col("up")).alias("at"), "role", "text"))).alias("turns"))
     kind = pa.struct([("formatted", pa.string()), ("mask", pa.list_(pa.int64()))])
 
     def write(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -95,8 +101,7 @@ def format_conversations(messages: DataFrame, best: int = 1) -> DataFrame:
             done = [format_turns([(t["role"], t["text"]) for t in turns]) for turns in batch.to_pylist()]
             yield pa.array([{"formatted": text, "mask": mask} for text, mask in done], kind)
 
-    chosen = turns.withColumn("rank", rank).where(F.col("rank") <= best)
-    return chosen.withColumn("chat", F.arrow_udf(write, "formatted string, mask array<bigint>")("turns")).select("conv_id", "leaf", "chat.*")
+    return turns.withColumn("chat", F.arrow_udf(write, "formatted string, mask array<bigint>")("turns")).select("conv_id", "leaf", "chat.*")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

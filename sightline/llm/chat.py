@@ -64,15 +64,16 @@ def branches(messages: DataFrame) -> DataFrame:
     leaf = [F.col("m.conv_id").eqNullSafe(F.col("p.conv_id")), F.col("m.id") == F.col("p.id")]
     reach = jumps.alias("m").join(parents.alias("p"), leaf, "left_anti").select("conv_id", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up"))
     longest = jumps.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    # Messages that reached their root drop out, so one long branch costs the others nothing.
+    ahead = saved(jumps.where(F.col("to").isNotNull()), "replies")
     step = 1
-    while step < longest and not jumps.where(F.col("to").isNotNull()).isEmpty():
-        ahead = jumps.where(F.col("to").isNotNull()).select("conv_id", "id", "to")
+    while step < longest and not ahead.isEmpty():
         further = reach.alias("m").join(ahead.alias("p"), leaf).select("m.conv_id", "leaf", F.col("to").alias("id"), (F.col("up") + step).alias("up"))
         reach = saved(reach.unionAll(further), "branches")
         onward = [F.col("m.conv_id").eqNullSafe(F.col("p.conv_id")), F.col("m.to") == F.col("p.id")]
-        jumps = saved(jumps.alias("m").join(ahead.alias("p"), onward, "left").select("m.conv_id", "m.id", F.col("p.to").alias("to")), "replies")
+        ahead = saved(ahead.alias("m").join(ahead.alias("p"), onward).select("m.conv_id", "m.id", F.col("p.to").alias("to")), "replies")
         step *= 2
-    circles = jumps.where(F.col("to").isNotNull()).select("conv_id", F.col("id").alias("leaf"))
+    circles = ahead.select("conv_id", F.col("id").alias("leaf"))
     closed = [F.col("m.conv_id").eqNullSafe(F.col("p.conv_id")), F.col("m.leaf") == F.col("p.leaf")]
     return reach.alias("m").join(circles.alias("p"), closed, "left_anti")
 

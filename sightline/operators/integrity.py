@@ -29,25 +29,28 @@ CHECKS = {
 def faults(tables: dict[str, DataFrame], check: str) -> DataFrame:
     """(column_name, value, n) of the values that fail a check, and of NULL.
 
-    Rows are counted per value first, so a frequent value is one row in the join.
+    Rows are counted per value, together with those of the target, so neither side is sorted
+    for a join and a frequent value is combined before the shuffle.
     """
     table, column = check.split(".")
-    counts = tables[table].groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    values = tables[table].select(F.col(column).alias("value"), F.lit(1).alias("n"), F.lit(0).alias("known"))
     if CHECKS[check]:
         other, key = CHECKS[check].split(".")
-        bad = counts.join(tables[other].select(F.col(key).alias("value")).distinct(), "value", "left_anti")
-    else:
-        bad = counts.where((F.col("n") > 1) | F.col("value").isNull())
+        values = values.unionAll(tables[other].select(F.col(key), F.lit(0), F.lit(1)))
+    counts = values.groupBy("value").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
+    wrong = F.col("known") == 0 if CHECKS[check] else F.col("n") > 1
+    bad = counts.where((F.col("n") > 0) & (wrong | F.col("value").isNull()))
     return bad.select(F.lit(check).alias("column_name"), F.col("value").cast("string").alias("value"), "n")
 
 
 def offending_rows(tables: dict[str, DataFrame], found: DataFrame, check: str) -> DataFrame:
     """(column_name, row as JSON) of the rows that fail a check."""
     table, column = check.split(".")
-    bad = found.where((F.col("column_name") == check) & F.col("value").isNotNull()).select("value")
-    row = F.to_json(F.struct(*tables[table].columns), {"ignoreNullFields": "false"})
-    rows = tables[table].select(F.col(column).cast("string").alias("value"), row.alias("row")).join(bad, "value", "left_semi")
-    return rows.select(F.lit(check).alias("column_name"), "row")
+    rows = tables[table]
+    bad = found.where((F.col("column_name") == check) & F.col("value").isNotNull())
+    rows = rows.join(bad.select(F.col("value").cast(rows.schema[column].dataType).alias(column)), column, "left_semi")
+    # Rows become text after the join, which would otherwise sort several times as many bytes.
+    return rows.select(F.lit(check).alias("column_name"), F.to_json(F.struct(*tables[table].columns), {"ignoreNullFields": "false"}).alias("row"))
 
 
 def integrity_audit(tables: dict[str, DataFrame], folder: str) -> DataFrame:
@@ -64,7 +67,7 @@ def integrity_audit(tables: dict[str, DataFrame], folder: str) -> DataFrame:
             out = part(check) if out is None else out.unionAll(part(check))
         return out
 
-    all_checks(lambda check: faults(tables, check)).write.parquet(f"{folder}/values")
+    all_checks(lambda check: faults(tables, check)).write.partitionBy("column_name").parquet(f"{folder}/values")
     found = spark.read.schema("column_name string, value string, n bigint").parquet(f"{folder}/values")
     all_checks(lambda check: offending_rows(tables, found, check)).write.partitionBy("column_name").parquet(f"{folder}/rows")
     names = spark.createDataFrame(list(CHECKS.items()), "column_name string, target string")

@@ -37,6 +37,21 @@ def test_audit_matches_brute_force(spark, odd, scratch):
     assert all(r.column_name.split(".")[1] in json.loads(r.row) for r in written)
 
 
+def test_audit_finds_values_without_sorting_tables(spark, capsys):
+    tables = {t: spark.createDataFrame([(v,) for v in values], "sighting_uuid string")
+              for t, values in {"sightings": ["a", "b", None], "photos": ["a", "c", "c", None]}.items()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = integrity.faults(tables, "photos.sighting_uuid")
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+    assert {(r.value, r.n) for r in found.collect()} == {("c", 2), (None, 1)}
+
+
 def test_analysis_table_matches_brute_force(spark, odd, scratch):
     taxa = {t.taxon_id: t for t in tb.taxa(spark, odd).collect()}
     logins = {o.observer_id: o.login for o in tb.observers(spark, odd).collect()}

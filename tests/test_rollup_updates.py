@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sightline import schemas
-from sightline.operators.photos import dedup_photos
+from sightline.operators.photos import dedup_photos, kept_licenses
 from sightline.plans import rollups
 from sightline.plans.changes_by_key import change_counts, changed_keys
 from sightline.plans.rollup_updates import update_rollups
@@ -79,3 +79,13 @@ def test_keys_with_repeated_rows_and_nulls(spark):
         ("updated", True, 1, 1), ("unchanged", True, 2, 1), ("deleted", True, 3, 1), ("inserted", True, 4, 1),
         ("updated", True, None, 1), ("unchanged", False, None, 1)}
     assert tuple(change_counts(found, "observers").first()) == ("observers", 1, 2, 1, 2)
+
+
+def test_licenses_of_repeated_photos(spark):
+    """Made-up photos: single ones, and repeats that agree or disagree in their license."""
+    repeats = [("cc0",), (None,), ("cc0", "cc0"), (None, None), ("by", None), (None, "by"), ("cc0", "by"), ("by", "cc0", "cc0")]
+    rows = [(f"p{i}", i, f"s{k}", 1, "jpg", license, 1, 1, 0) for i, licenses in enumerate(repeats) for k, license in enumerate(licenses)]
+    photos = spark.createDataFrame(rows, schemas.PHOTOS)
+    expected = sorted(str(licenses[0]) for licenses in repeats)
+    assert sorted(str(r.license) for r in kept_licenses(photos).collect()) == expected
+    assert sorted(str(r.license) for r in dedup_photos(photos).collect()) == expected

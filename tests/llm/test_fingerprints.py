@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sightline.llm import fingerprints as module
 from sightline.llm.fingerprints import SUBSETS, fingerprints, lexicon, likeness
 from tests.llm.conftest import name_words, sentence
 
@@ -40,3 +41,19 @@ def test_likeness_follows_shared_words(make_docs):
     assert like[1095] >= 0.7 and 0.1 <= like[1050] <= 0.7
     assert sum(like[i] for i in range(300)) / 300 < 0.05
     assert fingerprints(docs.limit(0), lexicon(docs)).count() == 0
+
+
+def test_first_hash_covers_every_lexicon_word(make_docs, monkeypatch):
+    """Made-up long texts that lack one word each, or have one that no other document has."""
+    base = [f"w{i}" for i in range(2000)]
+    others = [(100 + i, " ".join(base[i % 50::50])) for i in range(100)]
+    lacking = [(i, " ".join(base[:97 * i] + base[97 * i + 1:])) for i in range(1, 9)]
+    words = lexicon(make_docs(others), share=0.5)
+    docs = make_docs([(0, " ".join(base)), *lacking, (9, " ".join([*base[::-1], "unseen"])), (10, "unseen"), *others])
+    found = {r.doc_id: r.fingerprint for r in fingerprints(docs, words).collect()}
+    first = {i: p.split(":")[0] for i, p in found.items()}
+    assert len({first[i] for i in range(9)}) == 9
+    assert first[9] == first[0] != "" == first[10]
+    # Whether a word is common only decides how it is looked up.
+    monkeypatch.setattr(module, "COMMON_WORDS", 7)
+    assert {r.doc_id: r.fingerprint for r in fingerprints(docs, words, make_docs(others)).collect()} == found
